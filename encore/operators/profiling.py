@@ -104,7 +104,7 @@ def exact_quantiles(measures: DataFrame, probs: Sequence[float] = PROBS) -> Data
         "n", F.sum("c").over(Window.partitionBy("measure"))
     )
     # Target rank: ceil(p * n), at least 1.  Computed in decimal to avoid float edges.
-    target = F.greatest(F.lit(1), F.ceil(F.col("p").cast("decimal(20,10)") * F.col("n")))
+    target = F.greatest(F.lit(1), F.ceil(F.col("p").cast("decimal(10,6)") * F.col("n").cast("decimal(20,0)")))
     return (
         cum.withColumn("p", F.explode(F.array(*[F.lit(float(p)) for p in probs])))
         .where(F.col("cum") >= target)
