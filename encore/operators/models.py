@@ -22,6 +22,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SEED = 99
+ROWS_PER_PARTITION = 200_000
+
+
+def right_size(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """Coalesce a training set to about ``rows_per_partition`` rows per partition.
+
+    Iterative solvers launch one Spark job per iteration; on a small training set the
+    per-task overhead dominates, while a large one keeps its parallelism.  The row
+    count is one cheap aggregate over the (already materialised) input.
+    """
+    rows = df.count()
+    wanted = max(1, -(-rows // rows_per_partition))
+    current = df.rdd.getNumPartitions()
+    return df.coalesce(wanted) if wanted < current else df
 
 
 def feature_stages(cols: Sequence[str], center: bool = False) -> list:
@@ -54,8 +68,11 @@ def linear_svc(max_iter: int = 100, reg: float = 0.0):
 def fit(train: DataFrame, cols: Sequence[str], label: str, estimator) -> PipelineModel:
     """Fit scaler and ``estimator`` on the training rows only."""
     estimator.setLabelCol("_label")
-    data = train.withColumn("_label", F.col(label).cast("double"))
-    return Pipeline(stages=[*feature_stages(cols), estimator]).fit(data)
+    data = right_size(train.withColumn("_label", F.col(label).cast("double"))).persist()
+    try:
+        return Pipeline(stages=[*feature_stages(cols), estimator]).fit(data)
+    finally:
+        data.unpersist()
 
 
 def binary_scores(model: PipelineModel, rows: DataFrame, keep: Sequence[str], margin: bool = False, threshold: float = 0.5) -> DataFrame:

@@ -8,21 +8,21 @@ pipelines fitted on training rows only.
 
 from __future__ import annotations
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
-from pyspark.ml.tuning import CrossValidator
+from pyspark.ml import Pipeline
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.hashing import uniform
 from encore.functions.ranking import global_index
-from encore.operators import metrics, models, sampling
+from encore.operators import metrics, models, sampling, tuning
 from encore.plans.genres import kept_features, labelled_df
 from encore.runtime import reliable_checkpoint
 
 KEYS = ["track_id", "genre"]
 LABEL = "is_rap"
 THRESHOLDS = (0.2, 0.5, 0.7)
-CV_PARALLELISM = 4
+CV_PARALLELISM = 8
 
 
 def _labelled(spark, data_dir):
@@ -275,42 +275,57 @@ GBT_GRID = [(d, b, s) for d in (2, 4, 8) for b in (24, 32, 48) for s in (0.01, 0
 SVC_GRID = [(r,) for r in (0.0, 0.01, 0.1)]
 
 
-def _cv_binary(spark, data_dir, make, grid, names, folds_list=(5, 10), margin=False) -> DataFrame:
-    """Cross-validate each grid setting by exact AUROC; refit the best on all training rows."""
-    from pyspark.ml import Pipeline
+def _auroc_of(margin: bool):
+    """Exact AUROC of a fitted pipeline on held-out rows (MLlib's evaluator without binning).
+
+    With ``numBins=0`` every distinct score is a point of the ROC curve, so the
+    trapezoid area equals the pairwise probability with ties counting one half.
+    """
+    evaluator = BinaryClassificationEvaluator(
+        labelCol="_label", rawPredictionCol="rawPrediction", metricName="areaUnderROC", numBins=0
+    )
+
+    def score(model, valid: DataFrame) -> float:
+        return float(evaluator.evaluate(model.transform(valid)))
+
+    return score
+
+
+def _test_auroc(model, test: DataFrame, margin: bool) -> float | None:
+    scored = models.binary_scores(model, test, [LABEL], margin=margin)
+    value = metrics.area_under_roc(scored, LABEL, "score").head()["auroc"]
+    return None if value is None else float(value)
+
 
+def _cv_binary(spark, data_dir, make, grid, folds_list=(5, 10), margin=False) -> list[tuple]:
+    """Cross-validate each grid setting by exact AUROC; refit the best on all training rows."""
     cols = kept_features(spark, data_dir)
     train_rows, test = _split(spark, data_dir)
-    train = hybrid_train_df(train_rows).withColumn("_label", F.col(LABEL).cast("double")).persist()
-    est = make(*grid[0])
-    est.setLabelCol("_label")
-    pipeline = Pipeline(stages=[*models.feature_stages(cols), est])
-    params = [est.getParam(n) for n in names]
-    maps = []
-    for setting in grid:
-        maps.append({p: v for p, v in zip(params, setting)})
-    evaluator = BinaryClassificationEvaluator(labelCol="_label", rawPredictionCol="rawPrediction", metricName="areaUnderROC", numBins=0)
+    train = models.right_size(hybrid_train_df(train_rows).withColumn("_label", F.col(LABEL).cast("double"))).persist()
+
+    def pipeline(setting):
+        est = make(*setting)
+        est.setLabelCol("_label")
+        return Pipeline(stages=[*models.feature_stages(cols), est])
+
     out = []
-    for folds in folds_list:
-        fold = sampling.fold_column(KEYS, folds, "fold", "_fold")
-        cv = CrossValidator(
-            estimator=pipeline, estimatorParamMaps=maps, evaluator=evaluator, foldCol="_fold",
-            numFolds=folds, parallelism=CV_PARALLELISM, seed=models.SEED,
-        )
-        cv_model = cv.fit(train.withColumn("_fold", fold))
-        means = list(cv_model.avgMetrics)
-        best = max(range(len(means)), key=lambda i: (means[i], -i))
-        scored = models.binary_scores(cv_model.bestModel, test, [*KEYS, LABEL], margin=margin)
-        test_auroc = metrics.area_under_roc(scored, LABEL, "score").head()["auroc"]
-        for i, setting in enumerate(grid):
-            out.append((folds, *setting, float(means[i]), i == best, float(test_auroc) if i == best else None))
-    train.unpersist()
+    try:
+        for folds in folds_list:
+            data = train.withColumn("_fold", sampling.fold_column(KEYS, folds, "fold", "_fold"))
+            means = tuning.cross_validate(data, "_fold", folds, pipeline, grid, _auroc_of(margin), CV_PARALLELISM)
+            best = tuning.best_index(means)
+            refit = pipeline(grid[best]).fit(train)
+            test_auroc = _test_auroc(refit, test, margin)
+            for i, setting in enumerate(grid):
+                out.append((folds, *setting, float(means[i]), i == best, test_auroc if i == best else None))
+    finally:
+        train.unpersist()
     return out
 
 
 def tune_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """5- and 10-fold search over logistic regression penalties by AUROC."""
-    rows = _cv_binary(spark, data_dir, lambda r, e: models.logistic(reg=r, elastic_net=e), LOGISTIC_GRID, ["regParam", "elasticNetParam"])
+    rows = _cv_binary(spark, data_dir, lambda r, e: models.logistic(reg=r, elastic_net=e), LOGISTIC_GRID)
     return spark.createDataFrame(
         rows, "folds int, reg_param double, elastic_net_param double, mean_auroc double, best boolean, test_auroc double"
     )
@@ -318,7 +333,7 @@ def tune_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """5- and 10-fold search over forest size, depth and bins by AUROC."""
-    rows = _cv_binary(spark, data_dir, lambda t, d, b: models.random_forest(t, d, b), FOREST_GRID, ["numTrees", "maxDepth", "maxBins"])
+    rows = _cv_binary(spark, data_dir, lambda t, d, b: models.random_forest(t, d, b), FOREST_GRID)
     return spark.createDataFrame(
         rows, "folds int, num_trees int, max_depth int, max_bins int, mean_auroc double, best boolean, test_auroc double"
     )
@@ -326,7 +341,7 @@ def tune_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
     """5- and 10-fold search over boosted-tree depth, bins and step size by AUROC."""
-    rows = _cv_binary(spark, data_dir, lambda d, b, s: models.gbt(20, d, b, s), GBT_GRID, ["maxDepth", "maxBins", "stepSize"])
+    rows = _cv_binary(spark, data_dir, lambda d, b, s: models.gbt(20, d, b, s), GBT_GRID)
     return spark.createDataFrame(
         rows, "folds int, max_depth int, max_bins int, step_size double, mean_auroc double, best boolean, test_auroc double"
     )
@@ -334,32 +349,35 @@ def tune_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_linear_svc(spark: SparkSession, data_dir: str) -> DataFrame:
     """5- and 10-fold search over the SVM penalty by AUROC of margins."""
-    rows = _cv_binary(spark, data_dir, lambda r: models.linear_svc(reg=r), SVC_GRID, ["regParam"], margin=True)
+    rows = _cv_binary(spark, data_dir, lambda r: models.linear_svc(reg=r), SVC_GRID, margin=True)
     return spark.createDataFrame(rows, "folds int, reg_param double, mean_auroc double, best boolean, test_auroc double")
 
 
+def _weighted_f1(model, valid: DataFrame) -> float:
+    scored = models.multiclass_scores(model, valid, ["label"]).select(
+        F.col("label").cast("int").alias("label"), F.col("prediction").cast("int").alias("prediction")
+    )
+    value = metrics.multiclass_metrics(scored).head()["weighted_f1"]
+    return float("nan") if value is None else float(value)
+
+
 def tune_multinomial(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
     """5-fold search over softmax penalties by weighted F1; the best refit scored on test."""
-    from pyspark.ml import Pipeline
-
     cols = kept_features(spark, data_dir)
-    rows = _indexed_split(spark, data_dir).persist()
-    train = rows.where("split = 'train'").withColumn("_fold", sampling.fold_column(KEYS, folds, "fold", "_fold"))
-    est = models.logistic(family="multinomial")
-    est.setLabelCol("label")
-    pipeline = Pipeline(stages=[*models.feature_stages(cols), est])
-    maps = [{est.getParam("regParam"): r, est.getParam("elasticNetParam"): e} for r, e in LOGISTIC_GRID]
-    evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName="f1")
-    cv = CrossValidator(
-        estimator=pipeline, estimatorParamMaps=maps, evaluator=evaluator, foldCol="_fold",
-        numFolds=folds, parallelism=CV_PARALLELISM, seed=models.SEED,
-    )
-    cv_model = cv.fit(train)
-    means = list(cv_model.avgMetrics)
-    best = max(range(len(means)), key=lambda i: (means[i], -i))
-    scored = models.multiclass_scores(cv_model.bestModel, rows.where("split = 'test'"), [*KEYS, "label"])
-    test_f1 = metrics.multiclass_metrics(scored.withColumn("label", F.col("label").cast("int")).withColumn(
-        "prediction", F.col("prediction").cast("int"))).head()["weighted_f1"]
-    rows.unpersist()
-    out = [(r, e, float(means[i]), i == best, float(test_f1) if i == best else None) for i, (r, e) in enumerate(LOGISTIC_GRID)]
+    rows = reliable_checkpoint(_indexed_split(spark, data_dir))
+    train = models.right_size(rows.where("split = 'train'")).persist()
+
+    def pipeline(setting):
+        est = models.logistic(reg=setting[0], elastic_net=setting[1], family="multinomial")
+        est.setLabelCol("label")
+        return Pipeline(stages=[*models.feature_stages(cols), est])
+
+    try:
+        data = train.withColumn("_fold", sampling.fold_column(KEYS, folds, "fold", "_fold"))
+        means = tuning.cross_validate(data, "_fold", folds, pipeline, LOGISTIC_GRID, _weighted_f1, CV_PARALLELISM)
+        best = tuning.best_index(means)
+        test_f1 = _weighted_f1(pipeline(LOGISTIC_GRID[best]).fit(train), rows.where("split = 'test'"))
+    finally:
+        train.unpersist()
+    out = [(r, e, float(means[i]), i == best, test_f1 if i == best else None) for i, (r, e) in enumerate(LOGISTIC_GRID)]
     return spark.createDataFrame(out, "reg_param double, elastic_net_param double, mean_f1 double, best boolean, test_f1 double")
