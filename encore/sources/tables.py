@@ -95,3 +95,24 @@ def read_feature_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_audio_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "audio_features")
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read one delivered table as a stream of arriving files.
+
+    Delivered tables sit side by side in ``data_dir``; the file filter keeps the stream
+    to this table's files (``<name>.parquet`` or files under a ``<name>.parquet/``
+    folder when the table is delivered as many parts).
+    """
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+
+
+def stream_folder(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read a folder of Parquet parts of table ``name`` as a stream."""
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(folder)
