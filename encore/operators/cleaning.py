@@ -5,9 +5,10 @@ current interactions (one row per listener and song, latest delivery wins) ->
 clean interactions (songs with an unresolved song/track mismatch removed).
 
 Scale notes
-* The latest-row pick is a single ``groupBy`` with ``max(struct(loaded_at, plays))``,
-  which Spark pre-aggregates map-side, so exact re-deliveries and a hot listener cost
-  no more than their distinct pairs in the shuffle.
+* The latest-row pick is a single hash ``groupBy`` taking the max of a packed
+  (loaded_at, plays) key (see ``encore.functions.latest``); Spark pre-aggregates it
+  map-side, so exact re-deliveries and a hot listener cost no more than their
+  distinct pairs in the shuffle.
 * The blocklist is small relative to interactions (one entry per ~20 catalogue songs)
   but it still grows with the catalogue, so no broadcast is forced: adaptive execution
   broadcasts it when its measured size is under the threshold and otherwise runs a
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions import logparse
+from encore.functions.latest import key_plays, key_timestamp, latest_key
 
 INVALID_REASONS = ("null_user", "null_song", "null_plays", "non_positive_plays")
 
@@ -53,15 +55,14 @@ def current_interactions(valid: DataFrame) -> DataFrame:
 
     ``versions`` counts the valid rows delivered for the pair, repeats included.
     """
-    latest = (
-        valid.groupBy("user_id", "song_id")
-        .agg(F.max(F.struct("loaded_at", "plays")).alias("_latest"), F.count(F.lit(1)).alias("versions"))
+    latest = valid.groupBy("user_id", "song_id").agg(
+        F.max(latest_key(F.col("loaded_at"), F.col("plays"))).alias("_latest"), F.count(F.lit(1)).alias("versions")
     )
     return latest.select(
         "user_id",
         "song_id",
-        F.col("_latest.plays").alias("plays"),
-        F.col("_latest.loaded_at").alias("loaded_at"),
+        key_plays(F.col("_latest")).alias("plays"),
+        key_timestamp(F.col("_latest")).alias("loaded_at"),
         "versions",
     )
 

@@ -20,6 +20,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.functions.latest import key_plays, key_timestamp, latest_key
 from encore.operators import cleaning
 from encore.plans.common import load_blocklist
 from encore.runtime import new_table_path, write_table
@@ -43,8 +44,8 @@ def utc_day(ts: F.Column) -> F.Column:
 
 def latest_per_pair(rows: DataFrame, ts: str = "loaded_at") -> DataFrame:
     """(user_id, song_id, plays, loaded_at) keeping the latest row, larger plays on a tie."""
-    return rows.groupBy(*PAIR).agg(F.max(F.struct(F.col(ts).alias("t"), F.col("plays").alias("p"))).alias("_k")).select(
-        *PAIR, F.col("_k.p").alias("plays"), F.col("_k.t").alias("loaded_at")
+    return rows.groupBy(*PAIR).agg(F.max(latest_key(F.col(ts), F.col("plays"))).alias("_k")).select(
+        *PAIR, key_plays(F.col("_k")).alias("plays"), key_timestamp(F.col("_k")).alias("loaded_at")
     )
 
 
@@ -71,23 +72,23 @@ def merge_day(target: DataFrame | None, day_rows: DataFrame) -> DataFrame:
     """Apply one day's valid rows to the upsert target."""
     valid = cleaning.valid_triplets(day_rows)
     batch = valid.groupBy(*PAIR).agg(
-        F.max(F.struct(F.col("loaded_at").alias("t"), F.col("plays").alias("p"))).alias("_k"),
+        F.max(latest_key(F.col("loaded_at"), F.col("plays"))).alias("_k"),
         F.min("loaded_at").alias("first_loaded_at"),
     ).select(
         *PAIR,
-        F.col("_k.p").alias("plays"),
+        key_plays(F.col("_k")).alias("plays"),
         "first_loaded_at",
-        F.col("_k.t").alias("last_loaded_at"),
+        key_timestamp(F.col("_k")).alias("last_loaded_at"),
         F.lit(1).cast("long").alias("batches"),
     )
     both = batch if target is None else target.unionByName(batch)
     merged = both.groupBy(*PAIR).agg(
-        F.max(F.struct(F.col("last_loaded_at").alias("t"), F.col("plays").alias("p"))).alias("_k"),
+        F.max(latest_key(F.col("last_loaded_at"), F.col("plays"))).alias("_k"),
         F.min("first_loaded_at").alias("first_loaded_at"),
         F.sum("batches").alias("batches"),
     )
     return merged.select(
-        *PAIR, F.col("_k.p").alias("plays"), "first_loaded_at", F.col("_k.t").alias("last_loaded_at"), "batches"
+        *PAIR, key_plays(F.col("_k")).alias("plays"), "first_loaded_at", key_timestamp(F.col("_k")).alias("last_loaded_at"), "batches"
     )
 
 
