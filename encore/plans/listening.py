@@ -14,7 +14,7 @@ from encore.functions.ranking import top_k_per_group
 from encore.operators import cleaning, profiling
 from encore.plans.common import load_blocklist, load_clean, load_current
 from encore.runtime import write_table
-from encore.sources import tables
+from encore.sources import rawfiles, tables
 
 ACTIVE_USER_MIN_ROWS = 50
 POPULAR_SONG_MIN_ROWS = 25
@@ -276,3 +276,8 @@ def raw_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         out = one if out is None else out.unionByName(one)
     return out
+
+
+def dataset_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files and bytes of every delivered dataset under ``data_dir``."""
+    return rawfiles.dataset_inventory(spark, data_dir)
