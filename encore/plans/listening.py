@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.functions.ranking import top_k_per_group
-from encore.operators import cleaning, profiling
+from encore.operators import cleaning, profiling, sampling
 from encore.plans.common import load_blocklist, load_clean, load_current
 from encore.runtime import write_table
 from encore.sources import rawfiles, tables
@@ -247,6 +247,18 @@ def top_k_user_songs(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
     )
 
 
+def sample_per_user(spark: SparkSession, data_dir: str, fraction: float = 0.75) -> DataFrame:
+    """A reproducible 75 percent sample of each listener's clean interactions.
+
+    Rows are ranked per listener by u('sample', user_id, song_id), ties by song_id, and
+    kept while rank < fraction * the listener's rows.  Large listeners are ranked in
+    slices of u, so no listener's rows have to fit in one task.
+    """
+    clean = load_clean(spark, data_dir).select("user_id", "song_id", "plays")
+    kept = sampling.sample_per_group(clean, "user_id", ["user_id", "song_id"], ["song_id"], fraction, "sample")
+    return kept.select("user_id", "song_id", "plays", "rank")
+
+
 def blocked_song_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per blocked song: current interactions, listeners' rows and plays the cleaning removes."""
     blocked = load_blocklist(spark, data_dir).blocked_songs.select("song_id")

@@ -5,6 +5,8 @@ Each constant is a complete query over views named like the delivered tables
 ``genre_assignments``, ...).
 """
 
+from encore.functions.hashing import uniform_sql
+
 
 def _well_formed(e: str) -> str:
     text = f"substr({e}, 48)"
@@ -196,3 +198,10 @@ UNION ALL SELECT 'song_metadata', count(*) FROM song_metadata
 UNION ALL SELECT 'genre_assignments', count(*) FROM genre_assignments
 UNION ALL SELECT 'feature_attributes', count(*) FROM feature_attributes
 UNION ALL SELECT 'audio_features', count(*) FROM audio_features"""
+
+SAMPLE_PER_USER_SQL = f"""WITH {CLEAN_CTES},
+r AS (SELECT user_id, song_id, plays,
+             row_number() OVER (PARTITION BY user_id ORDER BY {uniform_sql("sample", "user_id", "song_id")}, song_id) AS rk,
+             count(*) OVER (PARTITION BY user_id) AS n FROM clean)
+SELECT user_id, song_id, plays, CAST(rk AS INTEGER) AS rank FROM r
+WHERE CAST(rk AS DECIMAL(20, 0)) < 0.75 * CAST(n AS DECIMAL(20, 0))"""

@@ -36,6 +36,7 @@ CASES = [
     (listening.blocked_song_impact, sql.BLOCKED_SONG_IMPACT_SQL),
     (listening.preview_triplets, sql.PREVIEW_TRIPLETS_SQL),
     (listening.raw_line_counts, sql.RAW_LINE_COUNTS_SQL),
+    (listening.sample_per_user, sql.SAMPLE_PER_USER_SQL),
 ]
 
 
