@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from encore.functions.ranking import top_k_per_group
 from encore.operators import cleaning, profiling, sampling
 from encore.plans.common import load_blocklist, load_clean, load_current
-from encore.runtime import write_table
+from encore.runtime import reliable_checkpoint, write_table
 from encore.sources import rawfiles, tables
 
 ACTIVE_USER_MIN_ROWS = 50
@@ -200,23 +200,52 @@ def filter_popular_songs(spark: SparkSession, data_dir: str, output: str | None
     return write_table(load_filtered(spark, data_dir), "filtered_interactions", output)
 
 
+def _stage_counts(df: DataFrame, stages: list[tuple[str, int, F.Column]]) -> DataFrame:
+    """Rows, distinct users and distinct songs of several filtered views in one pass."""
+    aggs = []
+    for name, _, keep in stages:
+        aggs += [
+            F.count_if(keep).alias(f"{name}__rows"),
+            F.count_distinct(F.when(keep, F.col("user_id"))).alias(f"{name}__users"),
+            F.count_distinct(F.when(keep, F.col("song_id"))).alias(f"{name}__songs"),
+        ]
+    one = df.agg(*aggs)
+    rows = [
+        F.struct(
+            F.lit(name).alias("stage"),
+            F.lit(order).alias("stage_order"),
+            F.col(f"{name}__rows").alias("rows"),
+            F.col(f"{name}__users").alias("users"),
+            F.col(f"{name}__songs").alias("songs"),
+        )
+        for name, order, _ in stages
+    ]
+    return one.select(F.inline(F.array(*rows)))
+
+
 def cleaning_retention_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, listeners and songs after each stage, with ratios to the raw input."""
+    """Rows, listeners and songs after each stage, with ratios to the raw input.
+
+    Stages share passes: raw and valid counts come from one scan of the triplets;
+    current and clean counts from one pass over the (checkpointed) current table with a
+    blocked flag; the two filters from one pass over the filtered rows.
+    """
     raw = tables.read_triplets(spark, data_dir)
-    valid = cleaning.valid_triplets(raw)
-    current = cleaning.current_interactions(valid)
-    clean = cleaning.clean_interactions(current, load_blocklist(spark, data_dir).blocked_songs)
+    first = _stage_counts(raw, [("raw", 1, F.lit(True)), ("valid", 2, cleaning.is_valid())])
+    current = reliable_checkpoint(cleaning.current_interactions(cleaning.valid_triplets(raw)).drop("versions"))
+    blocked = load_blocklist(spark, data_dir).blocked_songs.select("song_id", F.lit(True).alias("_blocked"))
+    flagged = current.join(blocked, "song_id", "left")
+    second = _stage_counts(flagged, [("current", 3, F.lit(True)), ("clean", 4, F.col("_blocked").isNull())])
+    clean = flagged.where(F.col("_blocked").isNull()).select(*current.columns)
     active = filter_active_users_df(clean)
-    popular = filter_popular_songs_df(active)
-    stages = [("raw", raw), ("valid", valid), ("current", current), ("clean", clean), ("active_users", active), ("popular_songs", popular)]
-    counted = None
-    for order, (name, df) in enumerate(stages, start=1):
-        one = df.agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_distinct("user_id").alias("users"),
-            F.count_distinct("song_id").alias("songs"),
-        ).select(F.lit(name).alias("stage"), F.lit(order).alias("stage_order"), "*")
-        counted = one if counted is None else counted.unionByName(one)
+    popular_songs = active.groupBy("song_id").agg(F.count(F.lit(1)).alias("n")).where(
+        F.col("n") >= POPULAR_SONG_MIN_ROWS
+    ).select("song_id", F.lit(True).alias("_popular"))
+    marked = active.join(popular_songs, "song_id", "left")
+    third = _stage_counts(
+        marked, [("active_users", 5, F.lit(True)), ("popular_songs", 6, F.col("_popular").isNotNull())]
+    )
+    counted = first.unionByName(second).unionByName(third)
     # Six rows: the unpartitioned window is bounded by the number of stages.
     base = Window.partitionBy()
 
@@ -226,9 +255,9 @@ def cleaning_retention_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select(
         "stage",
         F.col("stage_order").cast("int"),
-        "rows",
-        "users",
-        "songs",
+        F.col("rows").cast("long"),
+        F.col("users").cast("long"),
+        F.col("songs").cast("long"),
         F.try_divide(F.col("rows"), raw_of("rows")).cast("double").alias("row_ratio"),
         F.try_divide(F.col("users"), raw_of("users")).cast("double").alias("user_ratio"),
         F.try_divide(F.col("songs"), raw_of("songs")).cast("double").alias("song_ratio"),
