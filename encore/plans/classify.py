@@ -22,7 +22,7 @@ from encore.runtime import reliable_checkpoint
 KEYS = ["track_id", "genre"]
 LABEL = "is_rap"
 THRESHOLDS = (0.2, 0.5, 0.7)
-CV_PARALLELISM = 8
+CV_PARALLELISM = 16
 
 
 def _labelled(spark, data_dir):
@@ -297,24 +297,37 @@ def _test_auroc(model, test: DataFrame, margin: bool) -> float | None:
     return None if value is None else float(value)
 
 
-def _cv_binary(spark, data_dir, make, grid, folds_list=(5, 10), margin=False) -> list[tuple]:
-    """Cross-validate each grid setting by exact AUROC; refit the best on all training rows."""
+def _scaled_training(spark, data_dir) -> tuple[DataFrame, DataFrame]:
+    """Hybrid-resampled training rows and stratified test rows with a ``features`` vector.
+
+    The scaler is fitted once on the training rows (as in ``scale_features``) and
+    applied to both, so every fold fit only has to run the estimator.
+    """
     cols = kept_features(spark, data_dir)
     train_rows, test = _split(spark, data_dir)
-    train = models.right_size(hybrid_train_df(train_rows).withColumn("_label", F.col(LABEL).cast("double"))).persist()
+    hybrid = hybrid_train_df(train_rows).withColumn("_label", F.col(LABEL).cast("double"))
+    scaler = Pipeline(stages=models.feature_stages(cols)).fit(hybrid)
+    keep = [*KEYS, LABEL, "_label", "features"]
+    train = models.right_size(scaler.transform(hybrid).select(*keep)).persist()
+    return train, scaler.transform(test.withColumn("_label", F.col(LABEL).cast("double"))).select(*keep)
 
-    def pipeline(setting):
+
+def _cv_binary(spark, data_dir, make, grid, folds_list=(5, 10), margin=False) -> list[tuple]:
+    """Cross-validate each grid setting by exact AUROC; refit the best on all training rows."""
+    train, test = _scaled_training(spark, data_dir)
+
+    def estimator(setting):
         est = make(*setting)
         est.setLabelCol("_label")
-        return Pipeline(stages=[*models.feature_stages(cols), est])
+        return est
 
     out = []
     try:
         for folds in folds_list:
             data = train.withColumn("_fold", sampling.fold_column(KEYS, folds, "fold", "_fold"))
-            means = tuning.cross_validate(data, "_fold", folds, pipeline, grid, _auroc_of(margin), CV_PARALLELISM)
+            means = tuning.cross_validate(data, "_fold", folds, estimator, grid, _auroc_of(margin), CV_PARALLELISM)
             best = tuning.best_index(means)
-            refit = pipeline(grid[best]).fit(train)
+            refit = estimator(grid[best]).fit(train)
             test_auroc = _test_auroc(refit, test, margin)
             for i, setting in enumerate(grid):
                 out.append((folds, *setting, float(means[i]), i == best, test_auroc if i == best else None))
