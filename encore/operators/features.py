@@ -180,3 +180,23 @@ def prune_correlated(cols: Sequence[str], matrix: list[list[float | None]], thre
 def binary_label(col: F.Column, positive: str) -> F.Column:
     """1 on an exact match with ``positive``, else 0 (null included)."""
     return F.when(col == F.lit(positive), 1).otherwise(0).cast("int")
+
+
+def select_features(df: DataFrame, prefix: str = "feature_", indexes: Sequence[int] | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Project ``keep`` columns plus feature columns chosen by name prefix or position."""
+    feats = [c for c in df.columns if c.startswith(prefix)]
+    if indexes is not None:
+        feats = [feats[i] for i in indexes]
+    return df.select(*keep, *feats)
+
+
+def assemble_features(df: DataFrame, cols: Sequence[str], output: str = "features", skip_invalid: bool = False) -> DataFrame:
+    """Pack numeric columns into one vector.
+
+    By default a null value is an error; with ``skip_invalid`` rows holding a null or
+    NaN are dropped instead.
+    """
+    from pyspark.ml.feature import VectorAssembler
+
+    handle = "skip" if skip_invalid else "error"
+    return VectorAssembler(inputCols=list(cols), outputCol=output, handleInvalid=handle).transform(df)

@@ -190,3 +190,8 @@ def class_balance(df: DataFrame, label: str, count_col: str = "rows") -> DataFra
     counts = df.groupBy(label).agg(F.count(F.lit(1)).alias(count_col))
     # One row per class: the unpartitioned window is bounded by the number of classes.
     return counts.withColumn("share", F.col(count_col) / F.sum(count_col).over(Window.partitionBy()))
+
+
+def weights_by_class(df: DataFrame, label: str, weight: str = "weight") -> DataFrame:
+    """Sorted distinct weights within each class (one per class when weights are per class)."""
+    return df.groupBy(label).agg(F.sort_array(F.collect_set(weight)).alias("weights"))

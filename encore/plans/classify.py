@@ -191,7 +191,7 @@ def threshold_sweep(spark: SparkSession, data_dir: str, thresholds=THRESHOLDS) -
 def _indexed_split(spark, data_dir) -> DataFrame:
     rows = random_split_df(spark, data_dir)
     index = genre_index_df(_labelled(spark, data_dir)).select("genre", F.col("genre_index").cast("double").alias("label"))
-    return rows.join(F.broadcast(index), "genre")
+    return rows.join(index, "genre")
 
 
 def _multiclass_job(spark, data_dir, estimator) -> DataFrame:
@@ -253,7 +253,7 @@ def per_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-class precision, recall and F1 with genre names."""
     index = genre_index_df(_labelled(spark, data_dir)).select(F.col("genre_index").alias("class_index"), "genre")
     per_class = metrics.per_class_metrics(_multiclass_standin(spark, data_dir))
-    return per_class.join(F.broadcast(index), "class_index", "left").select(
+    return per_class.join(index, "class_index", "left").select(
         F.col("class_index").cast("int"), "genre", "actual", "predicted", "tp", "precision", "recall", "f1"
     )
 
@@ -262,7 +262,7 @@ def prediction_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and share per predicted class with genre names."""
     index = genre_index_df(_labelled(spark, data_dir)).select(F.col("genre_index").alias("prediction"), "genre")
     dist = metrics.prediction_distribution(_multiclass_standin(spark, data_dir))
-    return dist.join(F.broadcast(index), "prediction", "left").select(
+    return dist.join(index, "prediction", "left").select(
         F.col("prediction").cast("int"), "genre", "rows", "share"
     )
 

@@ -163,3 +163,24 @@ def test_multiclass_weighted(spark):
 def test_binary_label_exact(spark):
     df = spark.createDataFrame([("Rap",), ("Rap ",), (None,), ("rap",)], "genre string")
     assert [r.y for r in df.select(features.binary_label(F.col("genre"), "Rap").alias("y")).collect()] == [1, 0, 0, 0]
+
+
+def test_top_k_items_from_scored_array(spark):
+    from encore.operators.recommendation import top_k_items
+
+    df = spark.createDataFrame([([(7, 2.0), (3, 2.0), (9, 5.0)],)], "recs array<struct<song_idx:int, rating:float>>")
+    assert df.select(top_k_items(F.col("recs"), 2).alias("t")).head().t == [9, 3]
+
+
+def test_select_and_assemble_features(spark):
+    df = spark.createDataFrame([("t1", 1.0, 5.0), ("t2", None, 5.0), ("t3", float("nan"), 1.0)], "track_id string, feature_0000 double, feature_0001 double")
+    picked = features.select_features(df, indexes=[1], keep=["track_id"])
+    assert picked.columns == ["track_id", "feature_0001"]
+    kept = features.assemble_features(df, ["feature_0000", "feature_0001"], skip_invalid=True)
+    assert [r.track_id for r in kept.collect()] == ["t1"]
+
+
+def test_weights_by_class(spark):
+    df = sampling.class_weights(spark.createDataFrame([(0,), (1,), (1,)], "is_rap int"), "is_rap")
+    got = {r.is_rap: r.weights for r in profiling.weights_by_class(df, "is_rap").collect()}
+    assert got == {0: [1.0], 1: [20.0]}
