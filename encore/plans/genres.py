@@ -251,3 +251,42 @@ def user_genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def blocked_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_blocklist(spark, data_dir).unresolved.select("track_id").distinct()
 
+
+
+def artist_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listeners, songs and plays per artist in the clean interactions.
+
+    A song's artist comes from song_metadata and counts only when the song's rows name
+    exactly one distinct artist_id; other songs are left out.
+    """
+    md = tables.read_song_metadata(spark, data_dir)
+    song_artist = md.where(F.col("artist_id").isNotNull()).groupBy("song_id").agg(
+        F.count_distinct("artist_id").alias("_artists"), F.min("artist_id").alias("artist_id")
+    ).where(F.col("_artists") == 1).select("song_id", "artist_id")
+    joined = load_clean(spark, data_dir).join(song_artist, "song_id")
+    return joined.groupBy("artist_id").agg(
+        F.count_distinct("user_id").alias("listeners"),
+        F.count_distinct("song_id").alias("songs"),
+        F.sum("plays").cast("long").alias("plays"),
+    )
+
+
+def genre_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per genre label and kept audio feature: rows, mean and sample stddev.
+
+    Uses the labelled feature table and the columns kept by correlation pruning, in
+    long form (genre, feature, rows, mean, stddev), to show which features separate
+    genres.
+    """
+    cols = kept_features(spark, data_dir)
+    labelled = labelled_df(spark, data_dir)
+    stats = [
+        F.struct(
+            F.lit(c).alias("feature"),
+            F.avg(c).alias("mean"),
+            F.stddev_samp(c).alias("stddev"),
+        )
+        for c in cols
+    ]
+    per_genre = labelled.groupBy("genre").agg(F.count(F.lit(1)).alias("rows"), F.array(*stats).alias("_s"))
+    return per_genre.select("genre", "rows", F.inline("_s")).select("genre", "feature", "rows", "mean", "stddev")

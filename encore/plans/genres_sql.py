@@ -120,3 +120,10 @@ r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY plays DESC, gen
              sum(plays) OVER (PARTITION BY user_id) AS known_plays, count(*) OVER (PARTITION BY user_id) AS genres FROM up)
 SELECT user_id, genre AS top_genre, plays AS top_plays, CAST(known_plays AS BIGINT) AS known_plays,
        plays / known_plays AS top_share, genres FROM r WHERE rk = 1"""
+
+ARTIST_POPULARITY_SQL = f"""WITH {CLEAN_CTES},
+sa AS (SELECT song_id, min(artist_id) AS artist_id FROM song_metadata WHERE artist_id IS NOT NULL
+       GROUP BY song_id HAVING count(DISTINCT artist_id) = 1)
+SELECT sa.artist_id, count(DISTINCT c.user_id) AS listeners, count(DISTINCT c.song_id) AS songs,
+       CAST(sum(c.plays) AS BIGINT) AS plays
+FROM clean c JOIN sa ON c.song_id = sa.song_id GROUP BY sa.artist_id"""

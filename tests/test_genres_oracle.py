@@ -23,6 +23,7 @@ CASES = [
     (genres.duplicate_song_metadata, sql.DUPLICATE_SONG_METADATA_SQL),
     (genres.genre_listening_share, sql.GENRE_LISTENING_SHARE_SQL),
     (genres.user_genre_profile, sql.USER_GENRE_PROFILE_SQL),
+    (genres.artist_popularity, sql.ARTIST_POPULARITY_SQL),
 ]
 
 
@@ -50,3 +51,17 @@ def test_correlation_matches_numpy(spark, which):
     assert pairs == {(a, b) for i, a in enumerate(cols) for j, b in enumerate(cols) if i < j and want[i, j] > 0.95}
     kept = [r.feature for r in genres.prune_correlated_features(spark, d).orderBy("position").collect()]
     assert not any(want[cols.index(a), cols.index(b)] > 0.95 for a in kept for b in kept if a < b)
+
+
+def test_genre_feature_profile_matches_pruned_columns(spark):
+    d = data_dir("odd")
+    kept = genres.kept_features(spark, d)
+    con = duck(d)
+    prof = genres.genre_feature_profile(spark, d)
+    got = {(r.genre, r.feature): (r.rows, r.mean) for r in prof.collect()}
+    want_rows = dict(con.execute(f"WITH {sql.LABELLED_CTE} SELECT genre, count(*) FROM labelled GROUP BY genre").fetchall())
+    assert {f for _, f in got} == set(kept)
+    for (genre, feature), (rows, mean) in got.items():
+        assert rows == want_rows[genre]
+        want = con.execute(f"WITH {sql.LABELLED_CTE} SELECT avg({feature}) FROM labelled WHERE genre = ?", [genre]).fetchone()[0]
+        assert mean == pytest.approx(want, rel=1e-9, abs=1e-9)
