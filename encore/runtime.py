@@ -44,7 +44,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
                 "so checkpoints and written tables survive executor loss"
             )
         configured = tempfile.mkdtemp(prefix="encore-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", configured)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
