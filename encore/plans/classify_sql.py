@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for splits, resampling and stand-in metrics."""
+"""Expected-result SQL (DuckDB dialect) for splits, resampling and stand-in metrics."""
 
 from encore.functions.hashing import uniform_sql
 from encore.plans.genres_sql import LABELLED_CTE

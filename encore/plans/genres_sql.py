@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the feature and genre jobs, used in tests."""
+"""Expected-result SQL (DuckDB dialect) for the feature and genre jobs, used in tests."""
 
 from encore.plans.listening_sql import CLEAN_CTES
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the listening jobs, used to check them in tests.
+"""Expected-result SQL (DuckDB dialect) for the listening jobs, used to check them in tests.
 
 Each constant is a complete query over views named like the delivered tables
 (``triplets``, ``mismatch_log``, ``accepted_log``, ``song_metadata``,

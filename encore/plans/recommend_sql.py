@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the recommender data preparation and baseline."""
+"""Expected-result SQL (DuckDB dialect) for the recommender data preparation and baseline."""
 
 from encore.functions.hashing import uniform_sql
 from encore.plans.listening_sql import CLEAN_CTES

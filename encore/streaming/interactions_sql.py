@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the incremental and streaming jobs' final tables."""
+"""Expected-result SQL (DuckDB dialect) for the incremental and streaming jobs' final tables."""
 
 from encore.plans.listening_sql import CLEAN_CTES
 

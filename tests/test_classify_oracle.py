@@ -1,4 +1,4 @@
-"""Splits, resampling and stand-in metrics compared with reference SQL run by DuckDB."""
+"""Splits, resampling and stand-in metrics compared with expected-result SQL run by DuckDB."""
 
 from __future__ import annotations
 

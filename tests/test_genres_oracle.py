@@ -1,4 +1,4 @@
-"""Feature and genre jobs compared with reference SQL run by DuckDB."""
+"""Feature and genre jobs compared with expected-result SQL run by DuckDB."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Listening jobs compared with reference SQL run by DuckDB on the same tables."""
+"""Listening jobs compared with expected-result SQL run by DuckDB on the same tables."""
 
 from __future__ import annotations
 
