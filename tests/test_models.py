@@ -73,3 +73,22 @@ def test_multiclass_job_outputs_valid_indexes(spark):
     rows = out.collect()
     n_genres = classify.genre_index(spark, data_dir("odd")).count()
     assert rows and all(0 <= r.prediction < n_genres and 0.0 <= r.probability <= 1.0 for r in rows)
+
+
+def test_scale_features_unit_train_stddev(spark):
+    d = data_dir("odd")
+    out = classify.scale_features(spark, d)
+    kept = classify.kept_features(spark, d)
+    rows = out.where("split = 'train'").select("scaled").collect()
+    assert rows and all(len(r.scaled) == len(kept) for r in rows)
+    for i in range(len(kept)):
+        values = [r.scaled[i] for r in rows]
+        n = len(values)
+        mean = sum(values) / n
+        std = (sum((v - mean) ** 2 for v in values) / (n - 1)) ** 0.5
+        assert std == pytest.approx(1.0, abs=1e-9)
+    # Signs are kept: values are divided, never centred.
+    raw = {(r.track_id, r.genre): r for r in classify.stratified_split_df(spark, d).collect()}
+    for r in out.limit(20).collect():
+        src = raw[(r.track_id, r.genre)]
+        assert all((a >= 0) == (getattr(src, c) >= 0) for a, c in zip(r.scaled, kept))
