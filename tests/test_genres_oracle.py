@@ -14,7 +14,6 @@ CASES = [
     (genres.attribute_types, sql.ATTRIBUTE_TYPES_SQL),
     (genres.load_audio_features, sql.LOAD_AUDIO_FEATURES_SQL),
     (genres.feature_length_violations, sql.FEATURE_LENGTH_VIOLATIONS_SQL),
-    (genres.feature_statistics, sql.FEATURE_STATISTICS_SQL),
     (genres.clean_genre_labels, sql.CLEAN_GENRE_LABELS_SQL),
     (genres.genre_distribution, sql.GENRE_DISTRIBUTION_SQL),
     (genres.labelled_features, sql.LABELLED_FEATURES_SQL),
@@ -65,3 +64,18 @@ def test_genre_feature_profile_matches_pruned_columns(spark):
         assert rows == want_rows[genre]
         want = con.execute(f"WITH {sql.LABELLED_CTE} SELECT avg({feature}) FROM labelled WHERE genre = ?", [genre]).fetchone()[0]
         assert mean == pytest.approx(want, rel=1e-9, abs=1e-9)
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_feature_statistics_within_float_tolerance(spark, which):
+    # Values reach 1e15, so sums differ in their last bits with summation order; the
+    # report is compared with a relative tolerance instead of exact rounding.
+    d = data_dir(which)
+    got = {r.feature: r for r in genres.feature_statistics(spark, d).collect()}
+    want = {r[0]: r for r in duck(d).execute(sql.FEATURE_STATISTICS_SQL).fetchall()}
+    assert set(got) == set(want)
+    for name, w in want.items():
+        g = got[name]
+        assert g["count"] == w[1]
+        for a, b in ((g["mean"], w[2]), (g["stddev"], w[3]), (g["min"], w[4]), (g["max"], w[5])):
+            assert (a is None and b is None) or a == pytest.approx(b, rel=1e-9, abs=1e-9)
