@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from encore.operators import features as feat
 from encore.operators import profiling
-from encore.plans.common import load_blocklist, load_clean, load_clean_genres
+from encore.plans.common import load_clean, load_clean_genres
 from encore.runtime import new_table_path, write_table
 from encore.sources import tables
 
@@ -248,11 +248,6 @@ def user_genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def blocked_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_blocklist(spark, data_dir).unresolved.select("track_id").distinct()
-
-
-
 def artist_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listeners, songs and plays per artist in the clean interactions.
 
