@@ -58,11 +58,6 @@ def merge_latest(target: DataFrame | None, updates: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ daily batches
 
 
-def _day_bounds(day: dt.date) -> tuple[dt.datetime, dt.datetime]:
-    start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
-    return start, start + dt.timedelta(days=1)
-
-
 def load_days(triplets: DataFrame) -> list[dt.date]:
     """Distinct UTC load days (one row per calendar day reaches the driver)."""
     return sorted(r[0] for r in triplets.select(utc_day(F.col("loaded_at")).alias("d")).distinct().collect() if r[0])
@@ -97,21 +92,22 @@ def upsert_triplet_batches(spark: SparkSession, data_dir: str, output: str | Non
 
     ``output`` names the table folder; passing the same folder again resumes at the
     first unmerged day and skips merged ones.  ``stop_after`` applies at most that many
-    new days (to stop a run part way).
+    new days (to stop a run part way).  The triplets are first staged once,
+    partitioned by load day, so each day's merge reads only its own partition instead
+    of scanning the whole delivery again.
     """
     raw = tables.read_triplets(spark, data_dir)
     table = VersionedTable(spark, output or new_table_path(spark, "interactions_upserted"))
-    applied = 0
-    for day in load_days(raw):
-        key = day.isoformat()
-        if table.is_committed(key):
-            continue
-        if stop_after is not None and applied >= stop_after:
-            break
-        lo, hi = _day_bounds(day)
-        day_rows = raw.where((F.col("loaded_at") >= F.lit(lo)) & (F.col("loaded_at") < F.lit(hi)))
-        table.commit(key, merge_day(table.current(UPSERT_SCHEMA), day_rows))
-        applied += 1
+    pending = [d for d in load_days(raw) if not table.is_committed(d.isoformat())]
+    if stop_after is not None:
+        pending = pending[:stop_after]
+    if pending:
+        staged = write_table(
+            raw.withColumn("load_day", utc_day(F.col("loaded_at"))), "triplets_by_load_day", partition_by=["load_day"]
+        )
+        for day in pending:
+            day_rows = staged.where(F.col("load_day") == F.lit(day)).drop("load_day")
+            table.commit(day.isoformat(), merge_day(table.current(UPSERT_SCHEMA), day_rows))
     current = table.current(UPSERT_SCHEMA)
     return current if current is not None else spark.createDataFrame([], UPSERT_SCHEMA)
 
