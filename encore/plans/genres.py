@@ -199,15 +199,17 @@ def duplicate_song_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _single_value(pairs: DataFrame, key: str, value: str) -> DataFrame:
+    """(key, value) for keys with exactly one distinct value, using hash aggregates only."""
+    distinct_pairs = pairs.select(key, value).where(F.col(value).isNotNull()).distinct()
+    single = distinct_pairs.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == 1)
+    return distinct_pairs.join(single.select(key), key, "left_semi")
+
+
 def song_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """(song_id, genre) for songs with one track whose track has exactly one clean genre."""
-    md = tables.read_song_metadata(spark, data_dir)
-    one_track = md.groupBy("song_id").agg(
-        F.count_distinct("track_id").alias("_tracks"), F.min("track_id").alias("track_id")
-    ).where(F.col("_tracks") == 1)
-    one_genre = load_clean_genres(spark, data_dir).groupBy("track_id").agg(
-        F.count(F.lit(1)).alias("_genres"), F.min("genre").alias("genre")
-    ).where(F.col("_genres") == 1)
+    one_track = _single_value(tables.read_song_metadata(spark, data_dir), "song_id", "track_id")
+    one_genre = _single_value(load_clean_genres(spark, data_dir), "track_id", "genre")
     return one_track.join(one_genre, "track_id").select("song_id", "genre")
 
 
