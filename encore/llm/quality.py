@@ -139,8 +139,8 @@ def learn_cutoffs(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     sample = usable.where(F.pmod(F.xxhash64("key", F.lit(5)), F.lit(1 << 20)) < int(share * (1 << 20))).dropDuplicates(["key"])
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(stratum).alias("stratum"))
     sample = write_table(sample, "quality_labels")  # its size is then known
-    measured = rows.join(sample, "key").select("stratum", "good", measure_text(F.col("text")).alias("counts")).where(~fails_fixed_rules())
-    cutoffs = calibrate(measured).groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("measure", "cutoff"))).alias("cutoffs"))
+    measured = write_table(rows.join(sample, "key").select("stratum", "good", measure_text(F.col("text")).alias("counts")), "quality_sample")  # else a filter on counts would measure every text
+    cutoffs = calibrate(measured.where(~fails_fixed_rules())).groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("measure", "cutoff"))).alias("cutoffs"))
     return write_table(cutoffs, "quality_cutoffs")
 
 
