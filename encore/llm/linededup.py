@@ -10,8 +10,8 @@ position.
 Only hashes of chunks are shuffled to find repeats.  The chunks whose hash repeats are
 then compared byte by byte, by grouping on their text, before anything is removed.  Both
 groupings combine on the map side, so a passage that many documents share stays cheap.
-The small tables in between are written, so Spark knows their sizes and broadcasts them
-only when they fit.
+The tables in between grow with the corpus, so they are written and joined by sorting at
+every size; Spark can then split the rows of a passage that very many documents share.
 """
 
 from __future__ import annotations
@@ -71,9 +71,9 @@ def repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "text", me
         "document", _occurrence(F.col("key")).alias("occurrence"), F.col("chunk.position").alias("position"), F.col("chunk.text").alias("text"), F.xxhash64("chunk.text").alias("hash")
     )
     repeated = chunks.groupBy("hash").agg(F.min("occurrence").alias("first"), F.max("occurrence").alias("last")).where("first < last").select("hash")
-    suspects = write_table(chunks.join(write_table(repeated, "repeated_hashes"), "hash"), "repeated_chunks")
+    suspects = write_table(chunks.join(write_table(repeated, "repeated_hashes").hint("merge"), "hash"), "repeated_chunks")
     first = suspects.groupBy("hash", "text").agg(F.min("occurrence").alias("first"))  # equal bytes, not just equal hashes
-    return suspects.join(first, ["hash", "text"]).where("occurrence > first").select("document", "position")
+    return suspects.join(write_table(first, "first_chunks").hint("merge"), ["hash", "text"]).where("occurrence > first").select("document", "position")
 
 
 def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", mean_lines: int = MEAN_LINES, long_line_words: int = LONG_LINE_WORDS) -> DataFrame:
@@ -86,7 +86,7 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     removals = repeated_chunks(docs, key, text, mean_lines, long_line_words).groupBy("document").agg(F.collect_set("position").alias("positions"))
     removals = write_table(removals, "removed_chunks")
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.xxhash64(F.col(key), F.col(text)).alias("document"))
-    joined = rows.join(removals, "document", "left")
+    joined = rows.join(removals.hint("merge"), "document", "left")
     left = F.filter(line_chunks(F.col(f"row.{text}"), mean_lines, long_line_words), lambda c: ~F.array_contains("positions", c["position"]))
     cleaned = F.when(F.col("positions").isNull(), F.col(f"row.{text}")).otherwise(F.array_join(F.transform(left, lambda c: c["text"]), "\n"))
     columns = [cleaned.alias(c) if c == text else F.col(f"row.`{c}`") for c in docs.columns if c != "removed_chunks"]
