@@ -101,12 +101,13 @@ def sketch_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -
 
 def bucket_members(classes: DataFrame) -> DataFrame:
     """Representatives in buckets of two or more, dealt to ``place`` (a bucket and two of its parts)."""
-    members = classes.select("key", "n_shingles", "signature", F.explode("bands").alias("bucket"))
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    slim = classes.select("key", F.posexplode("bands").alias("band", "bucket"))
+    sizes = slim.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     parts = F.ceil(F.col("size") / PART).cast("int")
-    placed = members.join(sizes, "bucket").withColumn("part", F.pmod(F.xxhash64("key"), parts).cast("int"))
-    others = placed.withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-    return others.select("key", "n_shingles", "signature", "part", F.xxhash64("bucket", F.least("part", "other"), F.greatest("part", "other")).alias("place"), (F.col("part") == F.col("other")).alias("same"))
+    placed = slim.join(sizes, "bucket").withColumn("part", F.pmod(F.xxhash64("key"), parts).cast("int"))
+    dealt = placed.withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+    places = dealt.select("key", "band", "part", F.xxhash64("bucket", F.least("part", "other"), F.greatest("part", "other")).alias("place"), (F.col("part") == F.col("other")).alias("same"))
+    return places.join(classes.select("key", "n_shingles", "signature", "bands"), "key")
 
 
 def _similar(batch: dict[str, np.ndarray], similarity: float, best_only: bool) -> tuple[np.ndarray, np.ndarray]:
@@ -128,6 +129,8 @@ def _similar(batch: dict[str, np.ndarray], similarity: float, best_only: bool) -
         equal = FUNCTIONS - np.bitwise_count(bits[i] ^ bits[j]).sum(axis=1, dtype=np.int64)
         near = equal >= need
         i, j, equal = i[near], j[near], equal[near]
+        own = (batch["bands"][i] == batch["bands"][j]).argmax(axis=1) == batch["band"][i]  # a pair counts in the first band that it shares
+        i, j, equal = i[own], j[own], equal[own]
         if not best_only:
             found.append((i, j))
             continue
@@ -148,8 +151,9 @@ def estimated_pairs(members: DataFrame, best_only: bool, similarity: float = PER
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def pairs(table: pa.Table) -> pa.RecordBatch:
-            batch = {name: table.column(name).to_numpy() for name in ("key", "place", "n_shingles", "component", "part", "same")}
+            batch = {name: table.column(name).to_numpy() for name in ("key", "place", "n_shingles", "component", "part", "same", "band")}
             batch["signature"] = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint64).reshape(table.num_rows, -1)
+            batch["bands"] = table.column("bands").combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
             i, j = (batch["key"][x] for x in _similar(batch, similarity, best_only))
             both = np.unique(np.column_stack([np.minimum(i, j), np.maximum(i, j)]), axis=0)
             return pa.RecordBatch.from_arrays([pa.array(both[:, 0], pa.int64()), pa.array(both[:, 1], pa.int64())], ["a", "b"])
