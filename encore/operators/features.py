@@ -89,7 +89,7 @@ def length_violations(features: DataFrame, attributes: DataFrame) -> DataFrame:
     return (
         features.join(lengths, "family", "left")
         .select("track_ref", "family", F.size("feature_values").cast("int").alias("n_values"), "expected")
-        .where(F.col("expected").isNull() | (F.col("n_values") != F.col("expected")))
+        .where(F.col("expected").isNull() | ~F.col("n_values").eqNullSafe(F.col("expected")))
     )
 
 
@@ -125,8 +125,9 @@ def complete_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> list[list[float | None]]:
-    """Pearson correlation of complete rows as a d x d list (None for undefined).
+    """Pearson correlation of complete rows as a d x d list (None where a column is constant).
 
+    Columns are centred and scaled first, since MLlib takes very small variances for zero.
     Uses MLlib's distributed Gramian aggregation, so it scales to wide tables; only
     the d x d result reaches the driver.
     """
@@ -137,14 +138,17 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> list[list[float |
     complete = complete_rows(df.select(*cols), cols)
     if complete.limit(2).count() < 2:
         return [[None] * d for _ in range(d)]
-    vec = VectorAssembler(inputCols=list(cols), outputCol="_v", handleInvalid="skip").transform(complete)
+    traits = complete.agg(*[F.struct(F.min(c).alias("low"), F.max(c).alias("high"), F.avg(c).alias("mean"), F.stddev_samp(c).alias("spread")).alias(f"_{i}") for i, c in enumerate(cols)]).first()
+    constant = [t["low"] == t["high"] or not t["spread"] for t in traits]
+    scaled = complete.select(*[((F.col(c) - t["mean"]) / (1.0 if fixed else t["spread"])).alias(c) for c, t, fixed in zip(cols, traits, constant, strict=True)])
+    vec = VectorAssembler(inputCols=list(cols), outputCol="_v", handleInvalid="skip").transform(scaled)
     m = Correlation.corr(vec, "_v", "pearson").head()[0].toArray()
     out: list[list[float | None]] = []
     for i in range(d):
         row = []
         for j in range(d):
             v = float(m[i][j])
-            row.append(None if v != v else max(-1.0, min(1.0, v)))
+            row.append(None if v != v or constant[i] or constant[j] else max(-1.0, min(1.0, v)))
         out.append(row)
     return out
 

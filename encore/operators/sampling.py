@@ -78,10 +78,8 @@ def upsample(
     """
     hits = F.size(F.filter(F.sequence(F.lit(1), F.lit(trials)), lambda t: uniform(purpose, *keys, t) < F.lit(p)))
     copies = F.when(F.col(label) == majority, F.lit(1)).when(F.col(label) == minority, hits).otherwise(F.lit(0))
-    # filter(sequence(1, trials), t <= copies) is empty for zero copies.
-    return df.withColumn(
-        copy_col, F.explode(F.filter(F.sequence(F.lit(1), F.lit(trials)), lambda t: t <= copies))
-    )
+    # slice(..., 1, 0) is empty, which drops the row; the copies are counted once per row.
+    return df.withColumn(copy_col, F.explode(F.slice(F.sequence(F.lit(1), F.lit(trials)), 1, copies)))
 
 
 def hybrid_resample(df: DataFrame, label: str, keys: Sequence[str], ratio: float = 2.0, trials: int = 20, p: float = 0.1) -> DataFrame:

@@ -40,7 +40,7 @@ WITH lens AS (SELECT family, CAST(count(*) - 1 AS INTEGER) AS expected
               FROM (SELECT DISTINCT family, line_no FROM feature_attributes) GROUP BY family)
 SELECT a.track_ref, a.family, CAST(len(a.feature_values) AS INTEGER) AS n_values, l.expected
 FROM audio_features a LEFT JOIN lens l ON a.family = l.family
-WHERE l.expected IS NULL OR len(a.feature_values) <> l.expected"""
+WHERE l.expected IS NULL OR len(a.feature_values) IS DISTINCT FROM l.expected"""
 
 FEATURE_STATISTICS_SQL = f"WITH {FEATURES_CTE} " + " UNION ALL ".join(
     f"SELECT '{c}' AS feature, count(v) AS count, avg(v) AS mean, stddev_samp(v) AS stddev, min(v) AS min, max(v) AS max "

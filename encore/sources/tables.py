@@ -100,10 +100,14 @@ def read_audio_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one delivered table as a stream of arriving files.
 
-    Delivered tables sit side by side in ``data_dir``; the file filter keeps the stream
-    to this table's files (``<name>.parquet`` or files under a ``<name>.parquet/``
-    folder when the table is delivered as many parts).
+    A table delivered as many parts is a folder ``<name>.parquet``, which is streamed as it
+    is.  A single file lies beside other tables in ``data_dir``, so a filter on its name
+    keeps the stream to it.
     """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{data_dir}/{name}.parquet")
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(path) and files.getFileStatus(path).isDirectory():
+        return stream_folder(spark, path.toString(), name, max_files_per_trigger)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -58,9 +58,14 @@ def merge_latest(target: DataFrame | None, updates: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ daily batches
 
 
-def load_days(triplets: DataFrame) -> list[dt.date]:
-    """Distinct UTC load days (one row per calendar day reaches the driver)."""
-    return sorted(r[0] for r in triplets.select(utc_day(F.col("loaded_at")).alias("d")).distinct().collect() if r[0])
+def load_days(triplets: DataFrame) -> list[dt.date | None]:
+    """Distinct UTC load days (one row per calendar day reaches the driver); None, for undated rows, comes first."""
+    days = [r[0] for r in triplets.select(utc_day(F.col("loaded_at")).alias("d")).distinct().collect()]
+    return sorted(days, key=_day_key)
+
+
+def _day_key(day: dt.date | None) -> str:
+    return day.isoformat() if day else "0000-00-00"
 
 
 def merge_day(target: DataFrame | None, day_rows: DataFrame) -> DataFrame:
@@ -98,7 +103,7 @@ def upsert_triplet_batches(spark: SparkSession, data_dir: str, output: str | Non
     """
     raw = tables.read_triplets(spark, data_dir)
     table = VersionedTable(spark, output or new_table_path(spark, "interactions_upserted"))
-    pending = [d for d in load_days(raw) if not table.is_committed(d.isoformat())]
+    pending = [d for d in load_days(raw) if not table.is_committed(_day_key(d))]
     if stop_after is not None:
         pending = pending[:stop_after]
     if pending:
@@ -106,8 +111,8 @@ def upsert_triplet_batches(spark: SparkSession, data_dir: str, output: str | Non
             raw.withColumn("load_day", utc_day(F.col("loaded_at"))), "triplets_by_load_day", partition_by=["load_day"]
         )
         for day in pending:
-            day_rows = staged.where(F.col("load_day") == F.lit(day)).drop("load_day")
-            table.commit(day.isoformat(), merge_day(table.current(UPSERT_SCHEMA), day_rows))
+            day_rows = staged.where(F.col("load_day").eqNullSafe(F.lit(day).cast("date"))).drop("load_day")
+            table.commit(_day_key(day), merge_day(table.current(UPSERT_SCHEMA), day_rows))
     current = table.current(UPSERT_SCHEMA)
     return current if current is not None else spark.createDataFrame([], UPSERT_SCHEMA)
 

@@ -5,8 +5,9 @@ A ``VersionedTable`` is a folder with immutable snapshots and a commit log::
     <root>/snapshots/<key>-<id>/   Parquet files of one version of the table
     <root>/_commits/<key>          one small file per applied batch, naming its snapshot
 
-A batch is applied by writing the new snapshot and only then its commit file, so a
-crash leaves at most an orphan snapshot and the batch is simply applied again.  A
+A batch is applied by writing the new snapshot and only then its commit file, which is
+filled under a hidden name and then renamed.  A crash thus leaves at most an orphan
+snapshot and a hidden file, and the batch is simply applied again.  A
 batch whose key is already committed is skipped, which makes re-runs and replays of
 the same micro-batch no-ops.  Keys sort in application order (zero-padded batch ids
 or ISO dates).  File operations go through Hadoop's FileSystem API, so the root may
@@ -44,9 +45,12 @@ class VersionedTable:
         jvm = self.spark.sparkContext._jvm
         stream = self._fs.open(self._Path(f"{self.root}/_commits/{key}"))
         try:
-            return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
+            path = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
         finally:
             stream.close()
+        if not path:
+            raise RuntimeError(f"commit file {self.root}/_commits/{key} is empty; restore it or remove it to apply its batch again")
+        return path
 
     def is_committed(self, key: str) -> bool:
         return self._fs.exists(self._Path(f"{self.root}/_commits/{key}"))
@@ -70,9 +74,12 @@ class VersionedTable:
         path = f"{self.root}/snapshots/{key}-{uuid.uuid4().hex[:8]}"
         df.write.parquet(path)
         marker = self._Path(f"{self.root}/_commits/{key}")
-        out = self._fs.create(marker, True)
+        hidden = self._Path(f"{self.root}/_commits/.{key}-{uuid.uuid4().hex[:8]}")
+        out = self._fs.create(hidden, False)
         try:
             out.write(bytearray(path.encode("utf-8")))
         finally:
             out.close()
+        if not self._fs.rename(hidden, marker):
+            raise RuntimeError(f"batch {key} of {self.root} was committed by another run")
         return path

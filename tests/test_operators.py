@@ -184,3 +184,33 @@ def test_weights_by_class(spark):
     df = sampling.class_weights(spark.createDataFrame([(0,), (1,), (1,)], "is_rap int"), "is_rap")
     got = {r.is_rap: r.weights for r in profiling.weights_by_class(df, "is_rap").collect()}
     assert got == {0: [1.0], 1: [20.0]}
+
+
+def test_latest_key_is_exact_for_the_largest_count_and_missing_times(spark):
+    import datetime as dt
+
+    from encore.functions.latest import key_plays, key_timestamp, latest_key
+
+    rows = [(dt.datetime(2026, 1, 5, 1, 2, 3, 456789), 2**31 - 1), (dt.datetime(1969, 12, 31, 23, 59, 59, 999999), 1), (None, 7)]
+    key = latest_key(F.col("at"), F.col("plays"))
+    df = spark.createDataFrame(rows, "at timestamp, plays int")
+    again = latest_key(key_timestamp(key), key_plays(key))  # as repeated merges do
+    assert [tuple(r) for r in df.select(key_timestamp(again), key_plays(again)).collect()] == rows
+    assert df.select(F.max(key).alias("k")).select(key_plays(F.col("k"))).first()[0] == 2**31 - 1
+
+
+def test_correlation_of_constant_and_tiny_columns(spark):
+    from encore.operators.features import correlation_matrix
+
+    rows = [(float(i), 0.1, i * 1e-9 + 1e-8, -2.0 * i) for i in range(20)]
+    m = correlation_matrix(spark.createDataFrame(rows, "a double, flat double, tiny double, minus double"), ["a", "flat", "tiny", "minus"])
+    assert [x is None for x in m[1]] == [True] * 4 and m[0][1] is None
+    assert abs(m[0][2] - 1) < 1e-9 and abs(m[0][3] + 1) < 1e-9
+
+
+def test_null_feature_arrays_are_quarantined(spark):
+    from encore.operators.features import length_violations
+
+    attributes = spark.createDataFrame([("f", 1, "x,real"), ("f", 2, "id,STRING")], "family string, line_no int, line string")
+    features = spark.createDataFrame([("'A'", "f", [1.0]), ("'B'", "f", None), ("'C'", "f", [1.0, 2.0])], "track_ref string, family string, feature_values array<double>")
+    assert sorted(r["track_ref"] for r in length_violations(features, attributes).collect()) == ["'B'", "'C'"]

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from encore.plans.common import load_clean
 from encore.sources.tables import read_triplets
 from encore.streaming import interactions as S
 from encore.streaming import interactions_sql as sql
@@ -62,3 +63,25 @@ def test_upsert_batches_resume_and_rerun(spark):
     full = S.upsert_triplet_batches(spark, d, output=out)
     assert_same_rows(full, duck(d), sql.UPSERT_TRIPLET_BATCHES_SQL)
     assert rows_of_spark(S.upsert_triplet_batches(spark, d, output=out)) == rows_of_spark(full)
+
+
+def test_streams_read_tables_stored_as_folders(spark, tmp_path):
+    source = spark.read.parquet(data_dir("sf0.001") + "/triplets.parquet")
+    for name in ("mismatch_log", "accepted_log"):
+        spark.read.parquet(data_dir("sf0.001") + f"/{name}.parquet").write.parquet(str(tmp_path / f"{name}.parquet"))
+    source.repartition(3).write.parquet(str(tmp_path / "triplets.parquet"))
+    columns = ["user_id", "song_id", "plays", "loaded_at"]
+    want = rows_of_spark(load_clean(spark, str(tmp_path)).select(*columns))
+    assert want and rows_of_spark(S.stream_clean_interactions(spark, str(tmp_path)).select(*columns)) == want
+
+
+def test_interrupted_commit_keeps_the_table(spark, tmp_path):
+    from encore.streaming.versioned import VersionedTable
+
+    table = VersionedTable(spark, str(tmp_path / "t"))
+    table.commit("001", spark.range(3))
+    (tmp_path / "t/_commits/.002-abc").write_text("")  # what a crash before the rename leaves
+    assert table.committed_keys() == ["001"] and table.current().count() == 3
+    (tmp_path / "t/_commits/002").write_text("")
+    with pytest.raises(RuntimeError, match="empty"):
+        table.current()
