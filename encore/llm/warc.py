@@ -26,6 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.runtime import write_table
+
 #: Records per written archive file, which bounds what a reader holds.
 FILE_RECORDS = 4000
 #: Payloads shorter than this are always stored in full.
@@ -118,6 +120,7 @@ def mark_revisits(records: DataFrame, order: str, least_shared: int = LEAST_SHAR
     ``least_shared`` bytes get null.  Only identifiers and digests are grouped.
     """
     slim = records.where(F.octet_length("payload") >= least_shared).select("record_id", "payload_digest", F.expr(order).alias("order"))
+    slim = write_table(slim, "warc_digests")  # read twice, and small beside the payloads
     first = slim.groupBy("payload_digest").agg(F.min_by("record_id", F.struct(F.isnull("order"), "order", "record_id")).alias("first"), F.count("*").alias("n"))
     repeats = slim.join(first.where("n > 1"), "payload_digest").where("record_id != first").select("record_id", F.col("first").alias("refers_to")).distinct()
     return records.join(repeats, "record_id", "left")
