@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from encore.functions.hashing import uniform
 from encore.functions.ranking import global_index
-from encore.operators import metrics, models, sampling, tuning
+from encore.operators import metrics, models, sampling, tuning, profiling
 from encore.plans.genres import kept_features, labelled_df
 from encore.runtime import reliable_checkpoint
 
@@ -83,6 +83,11 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.class_weights(_labelled(spark, data_dir), LABEL, {1: 20.0}).select(*KEYS, LABEL, "weight")
 
 
+def weights_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct observation weights per class, to check that each class has exactly one."""
+    return profiling.weights_by_class(class_weights(spark, data_dir), LABEL)
+
+
 def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept feature columns divided by their training sample stddev (no centring)."""
     cols = kept_features(spark, data_dir)

@@ -37,6 +37,8 @@ HYBRID_RESAMPLE_SQL = f"WITH {SPLITS_CTE}, {_upsampled('ds')}"
 CLASS_WEIGHTS_SQL = f"""WITH {LABELLED_CTE}
 SELECT track_id, genre, is_rap, CASE WHEN is_rap = 1 THEN 20.0 ELSE 1.0 END::DOUBLE AS weight FROM labelled"""
 
+WEIGHTS_BY_CLASS_SQL = f"""SELECT is_rap, list_sort(list(DISTINCT weight)) AS weights FROM ({CLASS_WEIGHTS_SQL}) GROUP BY is_rap"""
+
 GENRE_INDEX_SQL = f"""WITH {LABELLED_CTE}
 SELECT genre, CAST(row_number() OVER (ORDER BY count(*) DESC, genre) - 1 AS INTEGER) AS genre_index, count(*) AS rows
 FROM labelled GROUP BY genre"""

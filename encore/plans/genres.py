@@ -250,17 +250,43 @@ def user_genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def song_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(song_id, artist_id) of songs whose metadata rows name exactly one distinct artist."""
+    md = tables.read_song_metadata(spark, data_dir)
+    named = md.where(F.col("artist_id").isNotNull()).groupBy("song_id").agg(F.min("artist_id").alias("artist_id"), F.max("artist_id").alias("_other"))
+    return named.where(F.col("artist_id") == F.col("_other")).select("song_id", "artist_id")
+
+
+def artist_genre_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per artist, the songs, plays and play shares by genre, to check how consistently artists are labelled.
+
+    Songs without a single artist are left out.  ``labelled_share`` is the share among
+    plays of a known genre, and null for 'unknown'.
+    """
+    # Plays are summed per song first, so neither join meets a popular song's listeners.
+    songs = _clean_with_genre(spark, data_dir).groupBy("song_id", "genre").agg(F.sum("plays").cast("long").alias("plays"))
+    mix = songs.join(song_artists(spark, data_dir), "song_id").groupBy("artist_id", "genre").agg(
+        F.count(F.lit(1)).alias("songs"), F.sum("plays").alias("plays")
+    )
+    artist = Window.partitionBy("artist_id")  # at most one row per genre
+    known = F.col("genre") != "unknown"
+    return mix.select(
+        "artist_id",
+        "genre",
+        "songs",
+        "plays",
+        (F.col("plays") / F.sum("plays").over(artist)).alias("play_share"),
+        F.when(known, F.col("plays") / F.sum(F.when(known, F.col("plays"))).over(artist)).alias("labelled_share"),
+    )
+
+
 def artist_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listeners, songs and plays per artist in the clean interactions.
 
     A song's artist comes from song_metadata and counts only when the song's rows name
     exactly one distinct artist_id; other songs are left out.
     """
-    md = tables.read_song_metadata(spark, data_dir)
-    song_artist = md.where(F.col("artist_id").isNotNull()).groupBy("song_id").agg(
-        F.count_distinct("artist_id").alias("_artists"), F.min("artist_id").alias("artist_id")
-    ).where(F.col("_artists") == 1).select("song_id", "artist_id")
-    joined = load_clean(spark, data_dir).join(song_artist, "song_id")
+    joined = load_clean(spark, data_dir).join(song_artists(spark, data_dir), "song_id")
     return joined.groupBy("artist_id").agg(
         F.count_distinct("user_id").alias("listeners"),
         F.count_distinct("song_id").alias("songs"),

@@ -127,3 +127,13 @@ sa AS (SELECT song_id, min(artist_id) AS artist_id FROM song_metadata WHERE arti
 SELECT sa.artist_id, count(DISTINCT c.user_id) AS listeners, count(DISTINCT c.song_id) AS songs,
        CAST(sum(c.plays) AS BIGINT) AS plays
 FROM clean c JOIN sa ON c.song_id = sa.song_id GROUP BY sa.artist_id"""
+
+ARTIST_GENRE_MIX_SQL = f"""WITH {SONG_GENRE_CTE},
+sa AS (SELECT song_id, min(artist_id) AS artist_id FROM song_metadata WHERE artist_id IS NOT NULL
+       GROUP BY song_id HAVING count(DISTINCT artist_id) = 1),
+mix AS (SELECT artist_id, genre, count(DISTINCT cg.song_id) AS songs, CAST(sum(plays) AS BIGINT) AS plays
+        FROM cg JOIN sa ON cg.song_id = sa.song_id GROUP BY ALL)
+SELECT *, plays / sum(plays) OVER (PARTITION BY artist_id) AS play_share,
+       CASE WHEN genre <> 'unknown'
+            THEN plays / sum(plays) FILTER (genre <> 'unknown') OVER (PARTITION BY artist_id) END AS labelled_share
+FROM mix"""

@@ -322,3 +322,28 @@ def raw_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def dataset_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files and bytes of every delivered dataset under ``data_dir``."""
     return rawfiles.dataset_inventory(spark, data_dir)
+
+
+def listener_song_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load month (UTC), listeners who were delivered songs that they already had in an earlier month.
+
+    A listener's song is new in the month of its first delivery and returning in later
+    months with a delivery of it.  Blocked songs and rows without a load time don't count.
+    """
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds("loaded_at") / 86400).cast("int"))
+    valid = cleaning.valid_triplets(tables.read_triplets(spark, data_dir)).where("loaded_at is not null")
+    pairs = valid.groupBy("user_id", "song_id").agg(F.sort_array(F.collect_set(F.trunc(day, "month"))).alias("months"))
+    pairs = pairs.join(load_blocklist(spark, data_dir).blocked_songs.select("song_id"), "song_id", "left_anti")
+    per_user = pairs.select("user_id", F.posexplode("months").alias("place", "month")).groupBy("month", "user_id").agg(
+        F.count_if(F.col("place") == 0).alias("new"), F.count_if(F.col("place") > 0).alias("returning")
+    )
+    months = per_user.groupBy("month").agg(
+        F.count(F.lit(1)).alias("listeners"),
+        F.count_if(F.col("returning") > 0).alias("returning_listeners"),
+        F.sum("new").alias("new_songs"),
+        F.sum("returning").alias("returning_songs"),
+    )
+    so_far = F.sum("new_songs").over(Window.orderBy("month"))  # one row per month
+    return months.select(
+        "month", "listeners", "returning_listeners", (F.col("returning_listeners") / F.col("listeners")).alias("retention"), "new_songs", "returning_songs", so_far.alias("history")
+    )

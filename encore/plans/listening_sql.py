@@ -205,3 +205,13 @@ r AS (SELECT user_id, song_id, plays,
              count(*) OVER (PARTITION BY user_id) AS n FROM clean)
 SELECT user_id, song_id, plays, CAST(rk AS INTEGER) AS rank FROM r
 WHERE CAST(rk AS DECIMAL(20, 0)) < 0.75 * CAST(n AS DECIMAL(20, 0))"""
+
+LISTENER_SONG_RETENTION_SQL = f"""WITH {CLEAN_CTES},
+del AS (SELECT DISTINCT user_id, song_id, CAST(date_trunc('month', loaded_at) AS DATE) AS month FROM valid
+        WHERE song_id NOT IN (SELECT song_id FROM blocked)),
+dated AS (SELECT *, month > min(month) OVER (PARTITION BY user_id, song_id) AS back FROM del)
+SELECT month, count(DISTINCT user_id) AS listeners, count(DISTINCT user_id) FILTER (back) AS returning_listeners,
+       count(DISTINCT user_id) FILTER (back) / count(DISTINCT user_id) AS retention,
+       count(*) FILTER (NOT back) AS new_songs, count(*) FILTER (back) AS returning_songs,
+       CAST(sum(count(*) FILTER (NOT back)) OVER (ORDER BY month) AS BIGINT) AS history
+FROM dated GROUP BY month"""

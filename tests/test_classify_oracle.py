@@ -15,6 +15,7 @@ CASES = [
     (classify.upsample_minority, sql.UPSAMPLE_MINORITY_SQL),
     (classify.hybrid_resample, sql.HYBRID_RESAMPLE_SQL),
     (classify.class_weights, sql.CLASS_WEIGHTS_SQL),
+    (classify.weights_by_class, sql.WEIGHTS_BY_CLASS_SQL),
     (classify.genre_index, sql.GENRE_INDEX_SQL),
     (classify.binary_metrics, sql.BINARY_METRICS_SQL),
     (classify.area_under_roc, sql.AREA_UNDER_ROC_SQL),

@@ -23,6 +23,7 @@ CASES = [
     (genres.genre_listening_share, sql.GENRE_LISTENING_SHARE_SQL),
     (genres.user_genre_profile, sql.USER_GENRE_PROFILE_SQL),
     (genres.artist_popularity, sql.ARTIST_POPULARITY_SQL),
+    (genres.artist_genre_mix, sql.ARTIST_GENRE_MIX_SQL),
 ]
 
 

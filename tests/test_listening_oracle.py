@@ -37,6 +37,7 @@ CASES = [
     (listening.preview_triplets, sql.PREVIEW_TRIPLETS_SQL),
     (listening.raw_line_counts, sql.RAW_LINE_COUNTS_SQL),
     (listening.sample_per_user, sql.SAMPLE_PER_USER_SQL),
+    (listening.listener_song_retention, sql.LISTENER_SONG_RETENTION_SQL),
 ]
 
 
