@@ -280,8 +280,13 @@ GBT_GRID = [(d, b, s) for d in (2, 4, 8) for b in (24, 32, 48) for s in (0.01, 0
 SVC_GRID = [(r,) for r in (0.0, 0.01, 0.1)]
 
 
-def _auroc_of(margin: bool):
-    """Exact AUROC of a fitted pipeline on held-out rows (MLlib's evaluator without binning).
+def _has_both_classes(valid: DataFrame) -> bool:
+    """AUROC is undefined on rows of one class."""
+    return valid.select("_label").distinct().count() == 2
+
+
+def _auroc_in_jvm():
+    """Exact AUROC of a model that stays in the JVM, on held-out rows (MLlib's evaluator without binning).
 
     With ``numBins=0`` every distinct score is a point of the ROC curve, so the
     trapezoid area equals the pairwise probability with ties counting one half.
@@ -289,9 +294,12 @@ def _auroc_of(margin: bool):
     evaluator = BinaryClassificationEvaluator(
         labelCol="_label", rawPredictionCol="rawPrediction", metricName="areaUnderROC", numBins=0
     )
+    in_jvm = evaluator._to_java()  # lives as long as the Python object
 
     def score(model, valid: DataFrame) -> float:
-        return float(evaluator.evaluate(model.transform(valid)))
+        return float(in_jvm.evaluate(model.transform(valid._jdf)))
+
+    score.evaluator = evaluator
 
     return score
 
@@ -330,12 +338,13 @@ def _cv_binary(spark, data_dir, make, grid, folds_list=(5, 10), margin=False) ->
     try:
         for folds in folds_list:
             data = train.withColumn("_fold", sampling.fold_column(KEYS, folds, "fold", "_fold"))
-            means = tuning.cross_validate(data, "_fold", folds, estimator, grid, _auroc_of(margin), CV_PARALLELISM)
+            in_jvm = lambda setting: tuning.JvmFit(estimator(setting))
+            means = tuning.cross_validate(data, "_fold", folds, in_jvm, grid, _auroc_in_jvm(), CV_PARALLELISM, _has_both_classes)
             best = tuning.best_index(means)
             refit = estimator(grid[best]).fit(train)
             test_auroc = _test_auroc(refit, test, margin)
             for i, setting in enumerate(grid):
-                out.append((folds, *setting, float(means[i]), i == best, test_auroc if i == best else None))
+                out.append((folds, *setting, means[i], i == best, test_auroc if i == best else None))
     finally:
         train.unpersist()
     return out

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from pyspark.ml import Pipeline
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from encore.functions.hashing import uniform
@@ -92,3 +93,16 @@ def test_scale_features_unit_train_stddev(spark):
     for r in out.limit(20).collect():
         src = raw[(r.track_id, r.genre)]
         assert all((a >= 0) == (getattr(src, c) >= 0) for a, c in zip(r.scaled, kept))
+
+
+def test_folds_without_both_classes_are_left_out_and_models_stay_in_the_jvm(spark):
+    rows = [(Vectors.dense(float(i % 7), float(i % 3)), float(i % 7 > 3), i % 4) for i in range(200)]
+    rows += [(Vectors.dense(float(i), 0.0), 0.0, 4) for i in range(9)]
+    data = spark.createDataFrame(rows, ["features", "_label", "_fold"])
+
+    def forest(setting):
+        return tuning.JvmFit(models.random_forest(*setting).setLabelCol("_label"))
+
+    means = tuning.cross_validate(data, "_fold", 5, forest, [(3, 1), (10, 4)], classify._auroc_in_jvm(), 4, classify._has_both_classes)
+    assert 0.5 < means[0] <= means[1] == 1.0 and tuning.best_index([None, 0.2, 0.2]) == 1
+    assert tuning.cross_validate(data.where("_label = 0"), "_fold", 2, forest, [(3, 1)], classify._auroc_in_jvm(), 4, classify._has_both_classes) == [None]
