@@ -4,10 +4,10 @@
   sub-groups, then over at most ``salt_buckets * k`` survivors per group.  A listener
   holding a third of all rows is spread over ``salt_buckets`` tasks.
 * ``rank_within_groups`` – exact 1-based ranks inside each group when the leading
-  sort key is a uniform number ``u`` in [0, 1).  Large groups are cut into
-  ``ceil(n / chunk_rows)`` slices by ``floor(u * slices)``, which is monotone in the
-  sort order, so the rank is the rows in earlier slices plus the rank inside the
-  slice.  Only the (group, slice) count table is windowed per group.
+  sort key is a uniform number ``u`` in [0, 1).  Every group is cut into a fixed number
+  of slices by ``floor(u * slices)``, which is monotone in the sort order, so the rank
+  is the rows in earlier slices plus the rank inside the slice.  Rows only ever meet by
+  (group, slice); the slice counts alone are windowed per group.
 * ``global_index`` – a dense 0-based position in a total order over the whole table,
   via a range-partitioned sort and per-partition offsets (``numPartitions`` rows).
 """
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from encore.runtime import reliable_checkpoint
 
 DEFAULT_SALT_BUCKETS = 64
-DEFAULT_CHUNK_ROWS = 1_000_000
+DEFAULT_SLICES = 4096
 
 
 def top_k_per_group(
@@ -48,26 +48,23 @@ def rank_within_groups(
     tie_cols: list[str],
     rank_col: str = "rank",
     size_col: str = "group_rows",
-    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    slices: int = DEFAULT_SLICES,
 ) -> DataFrame:
     """Add the exact 1-based rank by (u, *tie_cols) within each group and the group size.
 
-    ``u_col`` must lie in [0, 1).  Groups larger than ``chunk_rows`` are ranked in
-    ``ceil(n / chunk_rows)`` slices of u, each in its own task.
+    ``u_col`` must lie in [0, 1).  A group of n rows is ranked in parts of about
+    ``n / slices`` rows, so the largest group is spread over all tasks.
     """
-    sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias(size_col))
-    slices = F.greatest(F.lit(1), F.ceil(F.col(size_col) / F.lit(chunk_rows)))
-    with_size = df.join(sizes, group_cols).withColumn(
-        "_slice", F.least(F.floor(F.col(u_col) * slices), slices - F.lit(1)).cast("long")
-    )
-    slice_counts = with_size.groupBy(*group_cols, "_slice").agg(F.count(F.lit(1)).alias("_slice_rows"))
-    before = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = slice_counts.withColumn("_offset", F.coalesce(F.sum("_slice_rows").over(before), F.lit(0))).drop(
-        "_slice_rows"
+    sliced = df.withColumn("_slice", F.floor(F.col(u_col) * slices).cast("int"))
+    counts = sliced.groupBy(*group_cols, "_slice").agg(F.count(F.lit(1)).alias("_slice_rows"))
+    group = Window.partitionBy(*group_cols)  # at most ``slices`` rows
+    before = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        *group_cols, "_slice", F.coalesce(F.sum("_slice_rows").over(before), F.lit(0)).alias("_offset"), F.sum("_slice_rows").over(group).alias(size_col)
     )
     inside = Window.partitionBy(*group_cols, "_slice").orderBy(F.col(u_col), *[F.col(c) for c in tie_cols])
     return (
-        with_size.join(offsets, [*group_cols, "_slice"])
+        sliced.join(offsets, [*group_cols, "_slice"])
         .withColumn(rank_col, (F.col("_offset") + F.row_number().over(inside)).cast("int"))
         .drop("_slice", "_offset")
     )

@@ -8,7 +8,7 @@ pipelines fitted on training rows only.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from encore.functions.hashing import uniform
 from encore.functions.ranking import global_index
 from encore.operators import metrics, models, sampling, tuning, profiling
-from encore.plans.genres import kept_features, labelled_df
-from encore.runtime import reliable_checkpoint
+from encore.plans.common import load_clean_genres
+from encore.plans.genres import complete_tracks, kept_features, labelled_df
+from encore.runtime import new_table_path, reliable_checkpoint, write_table
 
 KEYS = ["track_id", "genre"]
 LABEL = "is_rap"
@@ -216,6 +217,26 @@ def multiclass_forest_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     return _multiclass_job(spark, data_dir, models.random_forest())
 
 
+def label_unlabelled_tracks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """A genre and its probability for every complete track without a clean label (written).
+
+    The softmax model is fitted on all labelled tracks and saved with its scaling, beside its
+    label dictionary; the tracks are scored by the saved model.  Without labelled tracks
+    there is nothing to predict, and the table is empty.
+    """
+    labelled = reliable_checkpoint(_labelled(spark, data_dir))
+    index = write_table(genre_index_df(labelled), "genre_model_labels").select("genre", F.col("genre_index").cast("double").alias("label"))
+    unlabelled = complete_tracks(spark, data_dir).join(load_clean_genres(spark, data_dir), "track_id", "left_anti")
+    if labelled.isEmpty():
+        none = unlabelled.where("false").select("track_id", F.lit("").alias("genre"), F.lit(0.0).alias("probability"))
+        return write_table(none, "predicted_genres", output)
+    path = new_table_path(spark, "genre_model")
+    models.fit(labelled.join(index, "genre"), kept_features(spark, data_dir), "label", models.logistic(family="multinomial")).save(path)
+    scores = models.multiclass_scores(PipelineModel.load(path), unlabelled, ["track_id"])
+    named = scores.join(index, scores["prediction"] == index["label"]).select("track_id", "genre", "probability")
+    return write_table(named, "predicted_genres", output)
+
+
 # ---------------------------------------------------------------- stand-in predictions
 
 

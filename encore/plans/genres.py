@@ -126,16 +126,19 @@ def genre_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("genre", "tracks", "share", rank.cast("int").alias("rank"))
 
 
-def labelled_df(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Complete, unambiguous feature rows joined to clean genre labels, with is_rap."""
+def complete_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed feature rows of the tracks with exactly one distinct complete row."""
     df = load_features(spark, data_dir)
-    cols = [c for c in df.columns if c != "track_id"]
-    complete = feat.complete_rows(df, cols)
+    complete = feat.complete_rows(df, [c for c in df.columns if c != "track_id"])
     single = complete.groupBy("track_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == 1)
-    unique_rows = complete.join(single.select("track_id"), "track_id", "left_semi")
-    labels = load_clean_genres(spark, data_dir)
-    return unique_rows.join(labels, "track_id").select(
-        "track_id", "genre", feat.binary_label(F.col("genre"), POSITIVE_GENRE).alias("is_rap"), *cols
+    return complete.join(single.select("track_id"), "track_id", "left_semi")
+
+
+def labelled_df(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete, unambiguous feature rows joined to clean genre labels, with is_rap."""
+    tracks = complete_tracks(spark, data_dir)
+    return tracks.join(load_clean_genres(spark, data_dir), "track_id").select(
+        "track_id", "genre", feat.binary_label(F.col("genre"), POSITIVE_GENRE).alias("is_rap"), *[c for c in tracks.columns if c != "track_id"]
     )
 
 

@@ -95,8 +95,8 @@ def test_top_k_per_group_ties(spark):
 def test_rank_within_groups_with_slices(spark):
     rows = [("big", f"k{i:04d}") for i in range(500)] + [("small", "a"), ("small", "b")]
     df = spark.createDataFrame(rows, "g string, k string").withColumn("u", uniform("t", "k"))
-    sliced = rank_within_groups(df, ["g"], "u", ["k"], chunk_rows=37)
-    whole = rank_within_groups(df, ["g"], "u", ["k"], chunk_rows=10_000)
+    sliced = rank_within_groups(df, ["g"], "u", ["k"], slices=64)
+    whole = rank_within_groups(df, ["g"], "u", ["k"], slices=1)
     a = sorted((r.g, r.k, r["rank"], r.group_rows) for r in sliced.collect())
     b = sorted((r.g, r.k, r["rank"], r.group_rows) for r in whole.collect())
     assert a == b
