@@ -202,7 +202,7 @@ def duplicate_song_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _single_value(pairs: DataFrame, key: str, value: str) -> DataFrame:
+def single_value(pairs: DataFrame, key: str, value: str) -> DataFrame:
     """(key, value) for keys with exactly one distinct value, using hash aggregates only."""
     distinct_pairs = pairs.select(key, value).where(F.col(value).isNotNull()).distinct()
     single = distinct_pairs.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == 1)
@@ -211,8 +211,8 @@ def _single_value(pairs: DataFrame, key: str, value: str) -> DataFrame:
 
 def song_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """(song_id, genre) for songs with one track whose track has exactly one clean genre."""
-    one_track = _single_value(tables.read_song_metadata(spark, data_dir), "song_id", "track_id")
-    one_genre = _single_value(load_clean_genres(spark, data_dir), "track_id", "genre")
+    one_track = single_value(tables.read_song_metadata(spark, data_dir), "song_id", "track_id")
+    one_genre = single_value(load_clean_genres(spark, data_dir), "track_id", "genre")
     return one_track.join(one_genre, "track_id").select("song_id", "genre")
 
 
