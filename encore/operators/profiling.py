@@ -47,10 +47,8 @@ def top_n(df: DataFrame, by: str, tie_break: str, n: int = 10, rank_col: str = "
     return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
 
 
-def activity_measures(interactions: DataFrame) -> DataFrame:
-    """Long table (measure, value) of per-user and per-song activity measures."""
-    users = user_activity(interactions)
-    songs = song_popularity(interactions)
+def activity_measures(users: DataFrame, songs: DataFrame) -> DataFrame:
+    """Long table (measure, value) of the totals of ``user_activity`` and ``song_popularity``."""
     return (
         users.select(F.lit("user_total_plays").alias("measure"), F.col("total_plays").alias("value"))
         .unionByName(users.select(F.lit("user_songs").alias("measure"), F.col("songs").alias("value")))

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.operators import cleaning
+from encore.operators import cleaning, profiling
 from encore.sources import tables
 
 
@@ -37,6 +37,20 @@ def load_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_interactions(current, load_blocklist(spark, data_dir).blocked_songs)
 
 
+def song_totals(current: DataFrame, blocked_songs: DataFrame) -> DataFrame:
+    """Listeners and plays per unblocked song.
+
+    Songs are summed up before the blocked ones are removed, so no join meets the rows of a
+    popular song.
+    """
+    return cleaning.remove_blocked(profiling.song_popularity(current), blocked_songs)
+
+
+def load_song_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listeners and total plays of every song in the clean interactions."""
+    return song_totals(load_current(spark, data_dir), load_blocklist(spark, data_dir).blocked_songs)
+
+
 def load_clean_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean genre labels: distinct (track_id, genre) minus tracks of unresolved mismatches."""
     return cleaning.clean_genre_labels(tables.read_genre_assignments(spark, data_dir), load_blocklist(spark, data_dir).unresolved)

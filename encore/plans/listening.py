@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from encore.functions.ranking import top_k_per_group
 from encore.operators import cleaning, profiling, sampling
-from encore.plans.common import load_blocklist, load_clean, load_current
+from encore.plans.common import load_blocklist, load_clean, load_current, load_song_popularity
 from encore.runtime import reliable_checkpoint, write_table
 from encore.sources import rawfiles, tables
 
@@ -84,7 +84,7 @@ def top_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_played_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten songs with the most plays in the clean interactions."""
-    popularity = profiling.song_popularity(load_clean(spark, data_dir))
+    popularity = load_song_popularity(spark, data_dir)
     return profiling.top_n(popularity, "total_plays", "song_id", 10).select(
         F.col("rank").cast("int"), "song_id", "total_plays", "listeners"
     )
@@ -102,7 +102,7 @@ def user_log_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def song_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listeners and total plays for every song in the clean interactions."""
-    return profiling.song_popularity(load_clean(spark, data_dir))
+    return load_song_popularity(spark, data_dir)
 
 
 def top_user_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,19 +144,23 @@ def distinct_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _activity_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.activity_measures(profiling.user_activity(load_clean(spark, data_dir)), load_song_popularity(spark, data_dir))
+
+
 def describe_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, sample stddev, min and max of listener activity and song popularity."""
-    return profiling.describe_measures(profiling.activity_measures(load_clean(spark, data_dir)))
+    return profiling.describe_measures(_activity_measures(spark, data_dir))
 
 
 def activity_quantiles_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact five-number summaries of the activity measures."""
-    return profiling.exact_quantiles(profiling.activity_measures(load_clean(spark, data_dir)))
+    return profiling.exact_quantiles(_activity_measures(spark, data_dir))
 
 
 def activity_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-number summaries within a five percent rank error."""
-    return profiling.approx_quantiles(profiling.activity_measures(load_clean(spark, data_dir)), rel_error=0.05)
+    return profiling.approx_quantiles(_activity_measures(spark, data_dir), rel_error=0.05)
 
 
 def user_activity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,7 +171,7 @@ def user_activity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def song_popularity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Songs per 50-listener bucket, 0 to 1050."""
-    popularity = profiling.song_popularity(load_clean(spark, data_dir))
+    popularity = load_song_popularity(spark, data_dir)
     return profiling.histogram(popularity, "listeners", count_col="songs")
 
 
