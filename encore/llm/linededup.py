@@ -1,17 +1,19 @@
-"""Removal of repeated passages by content-defined chunks of lines.
-
-A document's lines are cut into chunks where a rolling hash over the hashes of two
-neighbouring lines says so, and around every long line.  The cuts depend only on nearby
-lines, so a passage that is inserted at another place, or into another document, is cut
-the same way inside.  Chunks of several lines, or of one long line, that occur again
-anywhere in the corpus are removed except for the first occurrence, by document key and
-position.
-
-Only hashes of chunks are shuffled to find repeats.  The chunks whose hash repeats are
-then compared byte by byte, by grouping on their text, before anything is removed.  Both
-groupings combine on the map side, so a passage that many documents share stays cheap.
-The tables in between grow with the corpus, so they are written and joined by sorting at
-every size; Spark can then split the rows of a passage that very many documents share.
+"""Removal of repeated passages: runs of whole lines with 50 words or more.
+
+A line goes if it lies in a run of lines with at least ``LEAST_WORDS`` words that occurs
+earlier, by document key and position.  The first occurrence of a run stays whole, also if
+the run overlaps itself, as in a text that repeats one line.  A blank line goes with the
+line before it, and neither blank lines nor trailing white space tell runs apart.
+
+To find runs of any length, each line contributes the shortest run of enough words that
+starts with it and the shortest that ends with it.  A repeated run holds such windows at
+both places, and together they cover it exactly: a line that is too close to the run's end
+to start a window in it lies in the window that ends with the run.
+
+Only SHA-256 digests of windows are shuffled, so equal digests mean equal text.  The first
+grouping combines on the map side, so a passage that many documents share stays cheap.  The
+tables in between grow with the corpus, so they are written and joined by sorting at every
+size; Spark can then split the rows of a passage that very many documents share.
 """
 
 from __future__ import annotations
@@ -22,72 +24,101 @@ from pyspark.sql import functions as F
 from encore.llm.common import bind
 from encore.runtime import write_table
 
-#: One in so many lines ends a chunk, apart from long lines.
-MEAN_LINES = 2
-#: Words from which a line is a chunk of its own that may be removed.
-LONG_LINE_WORDS = 50
+#: Words from which a repeated run of lines is removed.
+LEAST_WORDS = 50
 
 _LAST = (1 << 63) - 1
 
 
-def _traits(line: Column, long_line_words: int) -> Column:
-    """What the cuts depend on: half of the line's hash, and whether it is long."""
-    words = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
-    return F.struct(F.shiftright(F.xxhash64(line), 32).alias("hash"), (words >= long_line_words).alias("long"))
+def text_lines(text: Column) -> Column:
+    """The lines with their following blank lines; joined by newlines they give the text."""
+    return F.split(text, r"\n(?=[^\S\n]*\S)")
 
 
-def line_chunks(text: Column, mean_lines: int = MEAN_LINES, long_line_words: int = LONG_LINE_WORDS) -> Column:
-    """A text's chunks as an array of (position, text, removable); chunks joined by newlines give the text."""
+def _reach(words: Column, least_words: int) -> Column:
+    """For each line the last one of the shortest run from there with enough words, or the number of lines or more."""
+    steps = least_words.bit_length()  # all lines but the first have a word, so runs are short
+    doubled = lambda sums, width: F.transform(sums, lambda n, i: n + F.coalesce(F.get(sums, i + width), F.lit(0)))
 
-    def cut(lines: Column) -> Column:
-        return bind(F.transform(lines, lambda line: _traits(line, long_line_words)), lambda traits: chunks(lines, traits))
+    def search(levels: list[Column]) -> Column:
+        """Go as far as the sum stays too small, by halving steps; ``levels`` has the sums of 1, 2, 4, ... lines."""
+        if len(levels) < steps:
+            return bind(doubled(levels[-1], 1 << (len(levels) - 1)), lambda sums: search([*levels, sums]))
 
-    def chunks(lines: Column, traits: Column) -> Column:
-        rolling = lambda i: F.get(traits, i)["hash"] * 31 + F.get(traits, i - 1)["hash"]
-        is_end = lambda i: (i == F.size(lines) - 1) | F.get(traits, i)["long"] | F.get(traits, i + 1)["long"] | (F.shiftright(rolling(i), 7) % mean_lines == 0)
-        ends = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), is_end)
-        return bind(ends, lambda e: F.transform(e, lambda end, k: chunk(lines, traits, F.when(k == 0, 0).otherwise(F.get(e, k - 1) + 1), end, k)))
+        def further(at: Column, k: int) -> Column:
+            total = at["words"] + F.coalesce(F.get(levels[k], at["at"]), F.lit(0))
+            return bind(total, lambda n: F.when(n < least_words, F.struct((at["at"] + (1 << k)).alias("at"), n.alias("words"))).otherwise(at))
 
-    def chunk(lines: Column, traits: Column, start: Column, end: Column, k: Column) -> Column:
-        own = F.array_join(F.slice(lines, start + 1, end - start + 1), "\n")
-        return F.struct(k.alias("position"), own.alias("text"), ((end > start) | F.get(traits, end)["long"]).alias("removable"))
+        def walk(at: Column, k: int) -> Column:
+            return bind(further(at, k), lambda a: walk(a, k - 1)) if k >= 0 else at["at"]
 
-    return bind(F.split(text, "\n"), cut)
+        start = lambda i: F.struct(i.cast("int").alias("at"), F.lit(0).alias("words"))
+        return F.transform(words, lambda _, i: bind(start(i), lambda at: walk(at, steps - 1)))
 
+    return search([words])
 
-def _occurrence(key: Column) -> Column:
-    """Order of chunk occurrences: by document key (null last), then position, in one number."""
-    return F.coalesce(key.cast("bigint"), F.lit(_LAST)).cast("decimal(20,0)") * F.lit(1 << 31).cast("decimal(10,0)") + F.col("chunk.position")
 
+def line_windows(text: Column, least_words: int = LEAST_WORDS) -> Column:
+    """The shortest runs of enough words from and up to each line, as an array of (start, end, digest)."""
 
-def repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "text", mean_lines: int = MEAN_LINES, long_line_words: int = LONG_LINE_WORDS) -> DataFrame:
-    """Chunk occurrences to remove: ``document`` (a hash of key and text) and ``position``."""
-    chunks = docs.where(F.col(text).isNotNull()).select(
-        F.col(key).alias("key"),
-        F.xxhash64(F.col(key), F.col(text)).alias("document"),
-        F.explode(line_chunks(F.col(text), mean_lines, long_line_words)).alias("chunk"),
-    )
-    chunks = chunks.where("chunk.removable and trim(chunk.text) != ''").select(
-        "document", _occurrence(F.col("key")).alias("occurrence"), F.col("chunk.position").alias("position"), F.col("chunk.text").alias("text"), F.xxhash64("chunk.text").alias("hash")
-    )
-    repeated = chunks.groupBy("hash").agg(F.min("occurrence").alias("first"), F.max("occurrence").alias("last")).where("first < last").select("hash")
-    suspects = write_table(chunks.join(write_table(repeated, "repeated_hashes").hint("merge"), "hash"), "repeated_chunks")
-    first = suspects.groupBy("hash", "text").agg(F.min("occurrence").alias("first"))  # equal bytes, not just equal hashes
-    return suspects.join(write_table(first, "first_chunks").hint("merge"), ["hash", "text"]).where("occurrence > first").select("document", "position")
+    def windows(lines: Column) -> Column:
+        last = F.size(lines) - 1
+        words = F.transform(lines, lambda line: F.regexp_count(line, F.lit(r"\S+")))
+        return bind(words, lambda w: bind(_reach(w, least_words), lambda ends: bind(_reach(F.reverse(w), least_words), lambda back: both(lines, last, ends, back))))
 
+    def both(lines: Column, last: Column, ends: Column, back: Column) -> Column:
+        span = lambda start, end: F.struct(start.cast("int").alias("start"), end.cast("int").alias("end"))
+        forward = F.filter(F.transform(ends, lambda end, i: span(i, end)), lambda s: s["end"] <= last)
+        backward = F.filter(F.transform(back, lambda far, i: span(last - far, last - i)), lambda s: (s["start"] >= 0) & (F.get(ends, s["start"]) != s["end"]))
+        return F.transform(F.concat(forward, backward), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), digest(lines, s).alias("digest")))
 
-def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", mean_lines: int = MEAN_LINES, long_line_words: int = LONG_LINE_WORDS) -> DataFrame:
-    """Every row with its text freed of repeated passages, and ``removed_chunks``.
+    def digest(lines: Column, s: Column) -> Column:
+        own = F.array_join(F.slice(lines, s["start"] + 1, s["end"] - s["start"] + 1), "\n")
+        return F.substring(F.unhex(F.sha2(own, 256)), 1, 16)
+
+    def trimmed(lines: Column) -> Column:
+        return F.transform(lines, lambda line: F.rtrim(line, F.lit(" \t\n\u000b\u000c\r")))
+
+    return bind(trimmed(text_lines(text)), windows)
+
+
+def _occurrence(key: Column, document: Column, start: Column) -> Column:
+    """Order of occurrences: by document key (null last), then document, then position, in one number."""
+    within = F.shiftleft(document.bitwiseAND((1 << 24) - 1), 31) + start
+    return F.coalesce(key.cast("bigint"), F.lit(_LAST)).cast("decimal(19,0)") * F.lit(1 << 55).cast("decimal(17,0)") + within.cast("decimal(17,0)")
+
+
+def repeated_windows(docs: DataFrame, key: str = "doc_id", text: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
+    """Runs of lines that occur earlier: ``document`` (a hash of key and text), ``start`` and ``end``."""
+    rows = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("key"), F.xxhash64(F.col(key), F.col(text)).alias("document"), F.explode(line_windows(F.col(text), least_words)).alias("window"))
+    windows = write_table(rows.select("document", "window.*", _occurrence(F.col("key"), F.col("document"), F.col("window.start")).alias("occurrence")), "line_windows")  # finding them is most of the work
+    repeated = windows.groupBy("digest").agg(F.min("occurrence").alias("first"), F.max("occurrence").alias("last")).where("first < last").select("digest", "first")
+    joined = windows.join(write_table(repeated, "repeated_windows").hint("merge"), "digest")
+    return joined.where("occurrence > first + end - start").select("document", "start", "end")  # not if it overlaps the first
+
+
+def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
+    """Every row with its text freed of repeated passages, and ``removed_chunks``, the number of gaps.
 
     All columns of ``docs`` are kept.  A null text stays null, and an empty one empty.  A
     text that consists of repeats alone becomes empty.  Rows that repeat both key and text
     count as one document and are treated alike; ``key`` must be an integer or null.
     """
-    removals = repeated_chunks(docs, key, text, mean_lines, long_line_words).groupBy("document").agg(F.collect_set("position").alias("positions"))
-    removals = write_table(removals, "removed_chunks")
+    removals = repeated_windows(docs, key, text, least_words).groupBy("document").agg(F.collect_set(F.struct("start", "end")).alias("removals"))
+    removals = write_table(removals, "removed_windows")
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.xxhash64(F.col(key), F.col(text)).alias("document"))
     joined = rows.join(removals.hint("merge"), "document", "left")
-    left = F.filter(line_chunks(F.col(f"row.{text}"), mean_lines, long_line_words), lambda c: ~F.array_contains("positions", c["position"]))
-    cleaned = F.when(F.col("positions").isNull(), F.col(f"row.{text}")).otherwise(F.array_join(F.transform(left, lambda c: c["text"]), "\n"))
-    columns = [cleaned.alias(c) if c == text else F.col(f"row.`{c}`") for c in docs.columns if c != "removed_chunks"]
-    return joined.select(*columns, F.coalesce(F.size("positions"), F.lit(0)).alias("removed_chunks"))
+
+    def clean(lines: Column) -> Column:
+        removed = F.flatten(F.transform("removals", lambda s: F.sequence(s["start"], s["end"])))
+        return bind(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed), lambda left: F.struct(F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n").alias("text"), gaps(left, F.size(lines)).alias("gaps")))
+
+    def gaps(left: Column, size: Column) -> Column:
+        """Stretches of numbers below ``size`` that are missing."""
+        ends = F.concat(left, F.array(size))
+        return bind(ends, lambda e: F.size(F.filter(F.transform(e, lambda x, i: x - F.coalesce(F.get(left, i - 1), F.lit(-1))), lambda step: step > 1)))
+
+    cleaned = joined.select("row", F.when(F.col("removals").isNotNull(), bind(text_lines(F.col(f"row.{text}")), clean)).alias("cleaned"))
+    own = F.when(F.col("cleaned").isNull(), F.col(f"row.{text}")).otherwise(F.col("cleaned.text"))
+    columns = [own.alias(c) if c == text else F.col(f"row.`{c}`") for c in docs.columns if c != "removed_chunks"]
+    return cleaned.select(*columns, F.coalesce("cleaned.gaps", F.lit(0)).alias("removed_chunks"))

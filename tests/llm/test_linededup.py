@@ -9,14 +9,41 @@ def _lines(rng, n, words=8):
     return ["".join(rng.choice("abcdefgh") for _ in range(6)) + " " + " ".join(rng.choice(["red", "blue", "sky", "sea"]) for _ in range(words)) for _ in range(n)]
 
 
-def test_chunks_join_to_the_text_and_resist_shifts(documents):
+def test_lines_join_to_the_text_and_shifted_passages_go_whole(documents):
     rng = random.Random(1)
     passage = _lines(rng, 30)
-    texts = ["\n".join([*_lines(rng, k), *passage, *_lines(rng, 3)]) for k in range(6)]
-    rows = documents(list(enumerate(texts))).select("doc_id", "text", linededup.line_chunks(F.col("text")).alias("chunks")).collect()
-    assert all("\n".join(c["text"] for c in r["chunks"]) == r["text"] for r in rows)
-    shared = set.intersection(*({c["text"] for c in r["chunks"]} for r in rows))
-    assert len("\n".join(shared).split("\n")) >= 20
+    own = {k: (_lines(rng, k), _lines(rng, 3)) for k in range(6)}
+    docs = documents([(k, "\n".join([*before, *passage, *after])) for k, (before, after) in own.items()])
+    rows = docs.select("text", linededup.text_lines(F.col("text")).alias("lines")).collect()
+    assert all("\n".join(r["lines"]) == r["text"] for r in rows)
+    got = {r["doc_id"]: r["text"].split("\n") for r in linededup.remove_repeated_passages(docs).collect()}
+    assert got == {k: [*before, *(passage if k == 0 else []), *after] for k, (before, after) in own.items()}
+
+
+def _expected(texts, least=50):
+    """Lines left when every run of enough words that occurs earlier goes, by comparing all runs."""
+    lines = [t.split("\n") for t in texts]
+    runs, left = {}, [set(range(len(x))) for x in lines]
+    for d, own in enumerate(lines):
+        for i in range(len(own)):
+            for j in range(i + 1, len(own) + 1):
+                if sum(len(x.split()) for x in own[i:j]) >= least:
+                    first = runs.setdefault(tuple(own[i:j]), (d, i))
+                    if first[0] < d or first[1] + j - i <= i:
+                        left[d] -= set(range(i, j))
+    return ["\n".join(own[i] for i in sorted(keep)) for own, keep in zip(lines, left, strict=True)]
+
+
+def test_runs_of_short_lines_equal_a_comparison_of_all_runs(documents):
+    rng = random.Random(4)
+    pool = [" ".join(rng.choice("abcdefgh") + str(n) for _ in range(rng.choice([1, 3, 10, 26, 49, 55]))) for n in range(40)]
+    texts = []
+    for _ in range(60):
+        parts = [pool[(s := rng.randrange(36)) : s + rng.randint(1, 8)] if rng.random() < 0.6 else _lines(rng, 2) for _ in range(rng.randint(1, 4))]
+        texts.append("\n".join(sum(parts, [])))
+    texts.append("\n".join(["z"] * 130))
+    got = {r["doc_id"]: r["text"] for r in linededup.remove_repeated_passages(documents(list(enumerate(texts)))).collect()}
+    assert [got[i] for i in range(len(texts))] == _expected(texts)
 
 
 def test_repeats_go_but_the_first(documents):
