@@ -15,6 +15,10 @@ from encore.llm.common import read_table
 from encore.runtime import write_table
 
 
+#: Overlap of word shingles, in percent of their union, from which documents count as near-duplicates.
+NEAR_PERCENT = 80
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
     judged = quality.judge_documents(docs, read_table(spark, data_dir, "labels"))
@@ -29,7 +33,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    dropped = neardup.near_duplicates(docs).where("not kept").select("doc_id").distinct()
+    dropped = neardup.near_duplicates(docs, percent=NEAR_PERCENT).where("not kept").select("doc_id").distinct()
     return docs.join(write_table(dropped, "dropped_documents"), "doc_id", "left_anti").select(*docs.columns)
 
 

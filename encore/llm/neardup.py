@@ -22,6 +22,7 @@ its own, so no task holds more than two parts.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,10 +36,12 @@ from encore.llm.words import grouped, mix, word_hashes
 from encore.runtime import write_table
 
 SHINGLE_WORDS = 5
-#: Links need an intersection of at least this many percent of the union.
+#: Links need an intersection of at least this many percent of the union, unless told otherwise.
 PERCENT = 85
-#: Hash functions, and bands of whole minima (bands x rows use the first of them).
-FUNCTIONS, BANDS, ROWS = 512, 25, 5
+#: Hash functions, and whole minima in a band (bands x rows use the first functions).
+FUNCTIONS, ROWS = 512, 5
+#: Highest chance that two documents at the required similarity share no band.
+MISS = 5e-7
 #: Standard deviations by which an estimate may fall short of the required similarity.
 SLACK = 4.3
 #: Documents per part of a bucket.
@@ -76,13 +79,23 @@ def signature(least: np.ndarray) -> bytes:
     return np.packbits((least * np.uint32(0x9E3779B1)) >> np.uint32(31) == 1).tobytes()
 
 
-def band_keys(least: np.ndarray) -> np.ndarray:
-    rows = least[: BANDS * ROWS].reshape(BANDS, ROWS).astype(np.uint64)
-    return mix((rows * _PLACES[:ROWS]).sum(axis=1) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+def band_count(percent: int) -> int:
+    """Bands that keep the chance of a miss at ``percent`` below ``MISS``: 25 at 85, 37 at 80."""
+    shared = (percent / 100) ** ROWS
+    count = math.ceil(math.log(MISS) / math.log1p(-shared)) if 0 < shared < 1 else 1
+    if not 0 < percent <= 100 or count * ROWS > FUNCTIONS:
+        raise ValueError(f"{FUNCTIONS} hash functions are too few to find documents at {percent} percent")
+    return count
 
 
-def sketch_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def band_keys(least: np.ndarray, bands: int) -> np.ndarray:
+    rows = least[: bands * ROWS].reshape(bands, ROWS).astype(np.uint64)
+    return mix((rows * _PLACES[:ROWS]).sum(axis=1) + np.arange(bands, dtype=np.uint64)).view(np.int64)
+
+
+def sketch_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
     """Per row: ``key``, ``n_shingles``, ``set_digest``, ``signature`` and ``bands``; the last three null without words."""
+    bands = band_count(percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -92,7 +105,7 @@ def sketch_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -
                     rows.append((0, None, None, None))
                     continue
                 least = minima(shingles)
-                rows.append((len(shingles), hashlib.blake2b(shingles.tobytes(), digest_size=16).digest(), signature(least), band_keys(least)))
+                rows.append((len(shingles), hashlib.blake2b(shingles.tobytes(), digest_size=16).digest(), signature(least), band_keys(least, bands)))
             kinds = [pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64())]
             yield pa.RecordBatch.from_arrays([part.column(0).cast(pa.int64()), *(pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True))], ["key", "n_shingles", "set_digest", "signature", "bands"])
 
@@ -208,28 +221,29 @@ def _labelled(rows: DataFrame, components: DataFrame, node: str) -> Column | Dat
     return rows.join(named, node, "left").withColumn("component", F.coalesce("component", node))
 
 
-def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
     """Per row: key, ``n_shingles``, ``component_id`` and ``kept``.
 
+    Links join documents whose sets overlap by at least ``percent`` of their union.
     ``component_id`` is the smallest key reachable over links, the row's own included; it is
     kept if that is its own.  A document without words, or with a null text, has an empty set
     and links with nothing; one with fewer than five words has its whole sequence as its only
     shingle.  Rows that repeat a key count as one document.  A row with a null key has a null
     component and is kept.  Keys must be integers.
     """
-    sketches = write_table(sketch_documents(docs, key, text), "sketches")
+    sketches = write_table(sketch_documents(docs, key, text, percent), "sketches")
     classes = sketches.where("n_shingles > 0 and key is not null").groupBy("set_digest").agg(
         F.min("key").alias("key"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"), F.first("bands").alias("bands")
     )
     classes = write_table(classes, "equal_sets")
     members = write_table(bucket_members(classes), "bucket_members")
 
-    likely = write_table(estimated_pairs(members.withColumn("component", F.col("key")), best_only=True), "likely_pairs")
+    likely = write_table(estimated_pairs(members.withColumn("component", F.col("key")), best_only=True, similarity=percent / 100), "likely_pairs")
     keys = write_table(likely.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "paired_keys")
     sets = write_table(_full_sets(docs, keys, key, text), "full_sets")
-    links = write_table(confirm_pairs(likely, sets), "links")
-    rest = estimated_pairs(_labelled(members, connected_components(links), "key"), best_only=False).join(likely, ["a", "b"], "left_anti")
-    more = write_table(confirm_pairs(rest, sets), "links")
+    links = write_table(confirm_pairs(likely, sets, percent), "links")
+    rest = estimated_pairs(_labelled(members, connected_components(links), "key"), best_only=False, similarity=percent / 100).join(likely, ["a", "b"], "left_anti")
+    more = write_table(confirm_pairs(rest, sets, percent), "links")
 
     components = connected_components(links.union(more))
     grouped_sets = _labelled(classes.select("set_digest", "key"), components, "key").select("set_digest", "component")

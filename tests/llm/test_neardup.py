@@ -1,6 +1,7 @@
 import random
 from itertools import combinations
 
+import corpus_pipeline
 from encore.llm import neardup
 from encore.llm.components import connected_components
 
@@ -46,6 +47,22 @@ def test_groups_equal_brute_force(documents, monkeypatch):
     assert got == _brute_force(rows)
 
 
+def test_pipeline_drops_copies_from_80_percent_on(spark, documents):
+    rows = []
+    for i in range(20):
+        words = [f"w{i}_{n}" for n in range(200)]
+        edited = [f"e{n}" if n % 40 == 20 and n < 160 else w for n, w in enumerate(words)]  # 176 of 216 shingles are shared
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(edited))]
+    docs = documents(rows)
+    assert {r["doc_id"] for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()} == set(range(0, 40, 2))
+    assert neardup.near_duplicates(docs).where("kept").count() == 40
+
+
+def test_bands_miss_few_documents_at_the_limit():
+    for percent in (70, 80, 85, 95):
+        assert (1 - (percent / 100) ** neardup.ROWS) ** neardup.band_count(percent) < 1e-6
+
+
 def test_odd_rows(documents):
     text = " ".join(map(str, range(50)))
     out = neardup.near_duplicates(documents([(None, text), (9, text), (9, text), (10, text), (11, "x " * 200_000)])).collect()
