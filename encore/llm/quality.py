@@ -9,8 +9,9 @@ candidates tested over all strata (Bonferroni), so with the stated probability n
 cutoff exceeds the risk.  Of the allowed cutoffs the strictest is used; a stratum with too few
 good holdout documents gets none, and its documents face the fixed rules alone.
 
-Measuring a text takes one pass of built-in functions within its row; nothing is shuffled
-but the bounded labelled sample.
+Measuring a text takes one pass of built-in functions within its row.  Each document is
+measured once and written with its counts.  All labelled documents take part in calibration;
+only keys, labels and counts are shuffled for it, never texts.
 """
 
 from __future__ import annotations
@@ -29,8 +30,6 @@ SYMBOLS = "#*$%&|<>"
 WINDOW, LEAST_WORDS, MOST_REPEATED = 8, 20, 30
 #: Highest share of good documents that a learned cutoff may reject, and the chance of exceeding it.
 RISK, FAILURE = 0.01, 0.05
-#: Labelled documents used for calibration, about.
-SAMPLE_DOCS = 20_000
 
 #: Measures, all in [0, about 1], that grow as a text gets worse, with their candidate cutoffs.
 MEASURES = {
@@ -129,30 +128,26 @@ def calibrate(measured: DataFrame, risk: float = RISK, failure: float = FAILURE)
     return allowed.groupBy("stratum", "measure").agg(F.min("cutoff").alias("cutoff"), F.max_by("documents", -F.col("cutoff")).alias("documents"), F.max_by("rejected", -F.col("cutoff")).alias("rejected"), F.max_by("tail", -F.col("cutoff")).alias("tail"))
 
 
-def learn_cutoffs(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", stratum: str = "lang", sample_docs: int = SAMPLE_DOCS) -> DataFrame:
-    """Calibrate on about ``sample_docs`` labelled documents; one row per stratum with its cutoffs as a map.
+def learn_cutoffs(measured: DataFrame, labels: DataFrame, key: str = "doc_id", stratum: str = "lang") -> DataFrame:
+    """Calibrate on all labelled rows of ``measured`` (``row`` and ``counts``); one row per stratum with its cutoffs as a map.
 
     Labels have ``quality`` (1: good); rows with a null key or label don't count.
     """
-    usable = labels.select(F.col(key).alias("key"), (F.col("quality") == 1).alias("good")).dropna()
-    share = min(1.0, sample_docs / max(1, usable.count()))
-    sample = usable.where(F.pmod(F.xxhash64("key", F.lit(5)), F.lit(1 << 20)) < int(share * (1 << 20))).dropDuplicates(["key"])
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(stratum).alias("stratum"))
-    sample = write_table(sample, "quality_labels")  # its size is then known
-    measured = write_table(rows.join(sample, "key").select("stratum", "good", measure_text(F.col("text")).alias("counts")), "quality_sample")  # else a filter on counts would measure every text
-    cutoffs = calibrate(measured.where(~fails_fixed_rules())).groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("measure", "cutoff"))).alias("cutoffs"))
+    usable = labels.select(F.col(key).alias("key"), (F.col("quality") == 1).alias("good")).dropna().dropDuplicates(["key"])
+    rows = measured.select(F.col(f"row.`{key}`").alias("key"), F.col(f"row.`{stratum}`").alias("stratum"), "counts")
+    cutoffs = calibrate(rows.join(usable, "key").where(~fails_fixed_rules())).groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("measure", "cutoff"))).alias("cutoffs"))
     return write_table(cutoffs, "quality_cutoffs")
 
 
-def judge_documents(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", stratum: str = "lang", sample_docs: int = SAMPLE_DOCS) -> DataFrame:
+def judge_documents(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", stratum: str = "lang") -> DataFrame:
     """Every row as a struct ``row``, with its ``counts``, ``base_failed`` and ``kept``.
 
     A null text counts as empty and fails the fixed rules.  A null stratum is a stratum of
     its own.  Repeated rows get equal verdicts.
     """
-    cutoffs = learn_cutoffs(docs, labels, key, text, stratum, sample_docs)
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-    judged = rows.join(cutoffs, F.col(f"row.`{stratum}`").eqNullSafe(F.col("stratum")), "left").select("row", "cutoffs", measure_text(F.col(f"row.`{text}`")).alias("counts"))
+    measured = write_table(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), measure_text(F.col(text)).alias("counts")), "measured_documents")
+    cutoffs = learn_cutoffs(measured, labels, key, stratum)
+    judged = measured.join(cutoffs, F.col(f"row.`{stratum}`").eqNullSafe(F.col("stratum")), "left").select("row", "cutoffs", "counts")
     value = lambda expression: reduce(lambda e, name: e.replace(name, f"counts.{name}"), ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"), expression)
     over = [F.coalesce(F.expr(value(e)) > F.try_element_at("cutoffs", F.lit(m)), F.lit(False)) for m, e in MEASURES.items()]
     return judged.select("row", "counts", fails_fixed_rules().alias("base_failed"), (~fails_fixed_rules() & ~reduce(Column.__or__, over)).alias("kept"))

@@ -53,6 +53,16 @@ def test_learned_cutoffs_separate_and_limit_false_rejection(spark, documents):
     assert all(r["kept"] == (r["doc_id"] % 5 != 0) for r in out)
 
 
+def test_a_rare_language_gets_cutoffs_from_all_its_labels(spark):
+    """1,080 good labels among 60,000 suffice; the bad documents are strewn with symbols, made up for the test."""
+    words = "array_join(transform(sequence(1, 25), n -> substr(md5(concat(id, ':', n)), 1, 6)), ' ')"
+    docs = spark.range(60_000).selectExpr("id as doc_id", "if(id % 50 = 0, 'rare', 'common') as lang", "id div 50 % 10 = 0 as bad", f"{words} as text")
+    docs = docs.withColumn("text", F.expr("if(bad, replace(text, ' ', '### '), text)"))
+    labels = docs.selectExpr("doc_id", "int(not bad) as quality")
+    judged = quality.judge_documents(docs, labels).where("row.lang = 'rare'")
+    assert judged.where("kept = row.bad").count() == 0 and judged.count() == 1200
+
+
 def test_without_enough_labels_only_fixed_rules_apply(spark, documents):
     docs = documents([*_documents(random.Random(4), 50), (90, None), (91, "too short"), (None, "a b c d e f g h " * 10)])
     labels = spark.createDataFrame([(0, 0), (1, 1), (1, 1), (None, 1), (2, None)], "doc_id long, quality int")
