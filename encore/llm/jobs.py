@@ -1,7 +1,7 @@
 """Jobs that apply the text operators to the delivered tables, one row per document, query or page.
 
-Each job takes ``(spark, data_dir)``; ``data_dir`` holds ``documents``, ``labels`` and
-``embeddings`` as ``<name>.parquet``.
+Each job takes ``(spark, data_dir)``; ``data_dir`` holds ``documents``, ``labels``,
+``embeddings`` and ``benchmark`` as ``<name>.parquet``.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import ann, bpe, langid, linededup, lm, mixing, neardup, quality, secrets, warc
+from encore.llm import ann, bpe, infill, langid, lexical, linededup, lm, mixing, neardup, quality, secrets, warc
 from encore.llm.common import crc_remainder, read_table
 from encore.runtime import new_table_path
 
@@ -91,3 +91,14 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language-model score of each document, learned from six sevenths of them."""
     return lm.score_documents(read_table(spark, data_dir, "documents"), crc_remainder("doc_id", 7) == 2)
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill-in-the-middle form of each document, with digests of the output and of the text restored from it."""
+    made = infill.fill_in_middle(read_table(spark, data_dir, "documents"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(infill.restored_text("output", "form"), 256).alias("restored_sha256"))
+
+
+def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best documents for each benchmark item by their shared terms."""
+    return lexical.search_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
