@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,22 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = SLICE_ROWS) -> Iterato
             yield batch.slice(start, rows)
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], name: str) -> Iterator[pa.Table]:
+    """Tables that hold all rows of each value of column ``name``, from rows that are sorted by it."""
+    held = None
+    for batch in batches:
+        if batch.num_rows:
+            table = pa.Table.from_batches([batch])
+            table = pa.concat_tables([held, table]) if held is not None else table
+            values = table.column(name).to_numpy()
+            last = int(np.searchsorted(values, values[-1]))  # this value may go on in the next batch
+            if last:
+                yield table.slice(0, last)
+            held = table.slice(last)
+    if held is not None:
+        yield held
+
+
 def texts(column: pa.Array) -> list[str]:
     """The texts of a string column; a null counts as empty."""
     return [x or "" for x in column.to_pylist()]

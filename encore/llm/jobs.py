@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import ann, bpe, infill, langid, lexical, linededup, lm, mixing, neardup, quality, secrets, warc
+from encore.llm import ann, bpe, groupjoin, infill, langid, lexical, linededup, lm, mixing, neardup, quality, secrets, warc
 from encore.llm.common import crc_remainder, read_table
 from encore.runtime import new_table_path
 
@@ -93,6 +93,11 @@ def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return lm.score_documents(read_table(spark, data_dir, "documents"), crc_remainder("doc_id", 7) == 2)
 
 
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of documents that similar sets of four-word shingles link with each document."""
+    return groupjoin.similar_documents(read_table(spark, data_dir, "documents"))
+
+
 def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill-in-the-middle form of each document, with digests of the output and of the text restored from it."""
     made = infill.fill_in_middle(read_table(spark, data_dir, "documents"))

@@ -9,11 +9,10 @@ equal bits ``p`` estimates the similarity as ``2p - 1``.
 1. Documents with equal sets form one class, represented by its smallest key.
 2. Bands of whole minima put representatives into buckets.  Two documents at the required
    similarity miss each other in all bands with probability below one in a million.
-3. Within buckets signatures are compared by counting bits.  First each document is linked
-   to its most similar partner only.  These links are confirmed on the full sets, and what
-   they connect needs no further comparison.  Then all remaining pairs between different
-   components follow.  A tight group of n documents thus costs n links, not n * n.
-4. Components of the confirmed links give the groups.
+3. Within buckets signatures are compared by counting bits.  What the likely pairs connect
+   is a family; a bucket returns just that connection, so n documents cost n rows, not n * n.
+4. Documents of a family are compared by their full sets, and components of the confirmed
+   links give the groups.
 
 A bucket of any size is cut into parts, and each pair of parts is compared in a place of
 its own, so no task holds more than two parts.
@@ -27,12 +26,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.common import byte_texts, slices
-from encore.llm.components import connected_components
-from encore.llm.words import grouped, mix, word_hashes
+from encore.llm.common import byte_texts, slices, whole_groups
+from encore.llm.overlap import combined, confirmed_links, connected, families, full_sets, grouped_documents, shingle_sets
+from encore.llm.words import mix
 from encore.runtime import write_table
 
 SHINGLE_WORDS = 5
@@ -48,21 +47,6 @@ SLACK = 4.3
 PART = 512
 
 _MULTIPLIERS = np.random.default_rng(5).integers(0, 1 << 31, FUNCTIONS, np.uint32) * np.uint32(2) + np.uint32(1)
-_PLACES = np.random.default_rng(6).integers(0, 1 << 63, SHINGLE_WORDS, np.uint64) * np.uint64(2) + np.uint64(1)
-
-
-def shingle_set(words: np.ndarray) -> np.ndarray:
-    """Sorted distinct hashes of the shingles of a document's word hashes."""
-    if len(words) < SHINGLE_WORDS:
-        return mix((words * _PLACES[: len(words)]).sum(keepdims=True) + np.uint64(len(words))) if len(words) else words
-    count = len(words) - SHINGLE_WORDS + 1
-    found = np.sort(mix(sum(words[i : i + count] * _PLACES[i] for i in range(SHINGLE_WORDS))))
-    return found[np.concatenate([[True], found[1:] != found[:-1]])]
-
-
-def shingle_sets(parts: list[bytes]) -> Iterator[np.ndarray]:
-    for _, group in grouped(parts):
-        yield from map(shingle_set, word_hashes(group))
 
 
 def minima(shingles: np.ndarray) -> np.ndarray:
@@ -90,7 +74,7 @@ def band_count(percent: int) -> int:
 
 def band_keys(least: np.ndarray, bands: int) -> np.ndarray:
     rows = least[: bands * ROWS].reshape(bands, ROWS).astype(np.uint64)
-    return mix((rows * _PLACES[:ROWS]).sum(axis=1) + np.arange(bands, dtype=np.uint64)).view(np.int64)
+    return mix(combined(rows.T) + np.arange(bands, dtype=np.uint64)).view(np.int64)
 
 
 def sketch_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
@@ -100,7 +84,7 @@ def sketch_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", p
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             rows = []
-            for shingles in shingle_sets(byte_texts(part.column(1))):
+            for shingles in shingle_sets(byte_texts(part.column(1)), SHINGLE_WORDS):
                 if not len(shingles):
                     rows.append((0, None, None, None))
                     continue
@@ -114,111 +98,46 @@ def sketch_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", p
 
 def bucket_members(classes: DataFrame) -> DataFrame:
     """Representatives in buckets of two or more, dealt to ``place`` (a bucket and two of its parts)."""
-    slim = classes.select("key", F.posexplode("bands").alias("band", "bucket"))
+    slim = classes.select("key", F.explode("bands").alias("bucket"))
     sizes = slim.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     parts = F.ceil(F.col("size") / PART).cast("int")
     placed = slim.join(sizes, "bucket").withColumn("part", F.pmod(F.xxhash64("key"), parts).cast("int"))
     dealt = placed.withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-    places = dealt.select("key", "band", "part", F.xxhash64("bucket", F.least("part", "other"), F.greatest("part", "other")).alias("place"), (F.col("part") == F.col("other")).alias("same"))
-    return places.join(classes.select("key", "n_shingles", "signature", "bands"), "key")
+    places = dealt.select("key", "part", F.xxhash64("bucket", F.least("part", "other"), F.greatest("part", "other")).alias("place"), (F.col("part") == F.col("other")).alias("same"))
+    return places.join(classes.select("key", "n_shingles", "signature"), "key")
 
 
-def _similar(batch: dict[str, np.ndarray], similarity: float, best_only: bool) -> tuple[np.ndarray, np.ndarray]:
+def _similar(batch: dict[str, np.ndarray], similarity: float) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of rows of one place whose estimate may reach the similarity; rows are sorted by place."""
     place, size, bits = batch["place"], batch["n_shingles"], batch["signature"]
     need = (1 + similarity - SLACK * 2 * np.sqrt((1 - similarity**2) / 4 / FUNCTIONS)) / 2 * FUNCTIONS
-    best = np.full(len(place), -1), np.zeros(len(place), np.int64)
-    found, at, step = [], np.arange(len(place)), 0
+    at, step = np.arange(len(place)), 0
+    found = [(at[:0], at[:0])]
     while True:
         step += 1
         at = at[at + step < len(place)]
         at = at[place[at] == place[at + step]]
         if not len(at):
-            break
+            return tuple(map(np.concatenate, zip(*found, strict=True)))
         i, j = at, at + step
         wanted = np.minimum(size[i], size[j]) >= similarity * np.maximum(size[i], size[j])
-        wanted &= (batch["component"][i] != batch["component"][j]) & (batch["same"][i] | (batch["part"][i] != batch["part"][j]))
+        wanted &= batch["same"][i] | (batch["part"][i] != batch["part"][j])
         i, j = i[wanted], j[wanted]
-        equal = FUNCTIONS - np.bitwise_count(bits[i] ^ bits[j]).sum(axis=1, dtype=np.int64)
-        near = equal >= need
-        i, j, equal = i[near], j[near], equal[near]
-        own = (batch["bands"][i] == batch["bands"][j]).argmax(axis=1) == batch["band"][i]  # a pair counts in the first band that it shares
-        i, j, equal = i[own], j[own], equal[own]
-        if not best_only:
-            found.append((i, j))
-            continue
-        for one, other in ((i, j), (j, i)):  # within a step a row is at most once on each side
-            better = equal > best[1][one]
-            best[0][one[better]], best[1][one[better]] = other[better], equal[better]
-    if best_only:
-        i = np.flatnonzero(best[0] >= 0)
-        return i, best[0][i]
-    return tuple(map(np.concatenate, zip(*found, strict=True))) if found else (at, at)
-
-
-def estimated_pairs(members: DataFrame, best_only: bool, similarity: float = PERCENT / 100) -> DataFrame:
-    """Pairs ``a`` < ``b`` in different components whose signatures may reach the similarity.
-
-    With ``best_only`` each document is paired with its most similar partner in each place.
-    """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def pairs(table: pa.Table) -> pa.RecordBatch:
-            batch = {name: table.column(name).to_numpy() for name in ("key", "place", "n_shingles", "component", "part", "same", "band")}
-            batch["signature"] = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint64).reshape(table.num_rows, -1)
-            batch["bands"] = table.column("bands").combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
-            i, j = (batch["key"][x] for x in _similar(batch, similarity, best_only))
-            both = np.unique(np.column_stack([np.minimum(i, j), np.maximum(i, j)]), axis=0)
-            return pa.RecordBatch.from_arrays([pa.array(both[:, 0], pa.int64()), pa.array(both[:, 1], pa.int64())], ["a", "b"])
-
-        held = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            table = pa.concat_tables([held, table]) if held is not None else table
-            place = table.column("place").to_numpy()
-            last = int(np.searchsorted(place, place[-1])) if len(place) else 0  # this place may go on in the next batch
-            if last:
-                yield pairs(table.slice(0, last))
-            held = table.slice(last).combine_chunks()
-        if held is not None and held.num_rows:
-            yield pairs(held)
-
-    rows = members.repartition("place").sortWithinPartitions("place")
-    return rows.mapInArrow(run, "a bigint, b bigint").distinct().where("a != b")
-
-
-def confirm_pairs(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """The pairs whose full sets (``key``, ``shingles``) overlap by at least ``percent`` of their union."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, 1024):
-            keep = []
-            for x, y in zip(part.column(2), part.column(3), strict=True):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                merged = np.sort(np.concatenate([x, y]), kind="stable")
-                common = int((merged[1:] == merged[:-1]).sum())
-                keep.append(100 * common >= percent * (len(merged) - common))
-            yield pa.RecordBatch.from_arrays([c.filter(pa.array(keep, pa.bool_())) for c in part.columns[:2]], ["a", "b"])
+        near = FUNCTIONS - np.bitwise_count(bits[i] ^ bits[j]).sum(axis=1, dtype=np.int64) >= need
+        found.append((i[near], j[near]))
 
-    one = sets.select(F.col("key").alias("a"), F.col("shingles").alias("x"))
-    other = sets.select(F.col("key").alias("b"), F.col("shingles").alias("y"))
-    return pairs.join(other, "b").join(one, "a").select("a", "b", "x", "y").mapInArrow(run, "a bigint, b bigint")
 
+def likely_neighbours(members: DataFrame, similarity: float) -> DataFrame:
+    """(a, b) that connect documents as all pairs do whose signatures may reach the similarity."""
 
-def _full_sets(docs: DataFrame, keys: DataFrame, key: str, text: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            sets = [x.tobytes() for x in shingle_sets(byte_texts(part.column(1)))]
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.binary())], ["key", "shingles"])
-
-    rows = docs.select(F.col(key).cast("bigint").alias("key"), F.col(text).alias("text"))
-    return rows.join(keys, "key", "left_semi").mapInArrow(run, "key bigint, shingles binary")
-
+        for table in whole_groups(batches, "place"):
+            batch = {name: table.column(name).to_numpy() for name in ("key", "place", "n_shingles", "part", "same")}
+            batch["signature"] = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint64).reshape(table.num_rows, -1)
+            a, b = batch["key"], batch["key"][connected(*_similar(batch, similarity), table.num_rows)]
+            yield pa.RecordBatch.from_arrays([pa.array(a[a != b]), pa.array(b[a != b])], ["a", "b"])
 
-def _labelled(rows: DataFrame, components: DataFrame, node: str) -> Column | DataFrame:
-    """Add ``component``, which is the node itself unless ``components`` says otherwise."""
-    named = components.select(F.col("node").alias(node), "component")
-    return rows.join(named, node, "left").withColumn("component", F.coalesce("component", node))
+    return members.repartition("place").sortWithinPartitions("place").mapInArrow(run, "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
@@ -236,17 +155,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
         F.min("key").alias("key"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"), F.first("bands").alias("bands")
     )
     classes = write_table(classes, "equal_sets")
-    members = write_table(bucket_members(classes), "bucket_members")
-
-    likely = write_table(estimated_pairs(members.withColumn("component", F.col("key")), best_only=True, similarity=percent / 100), "likely_pairs")
-    keys = write_table(likely.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "paired_keys")
-    sets = write_table(_full_sets(docs, keys, key, text), "full_sets")
-    links = write_table(confirm_pairs(likely, sets, percent), "links")
-    rest = estimated_pairs(_labelled(members, connected_components(links), "key"), best_only=False, similarity=percent / 100).join(likely, ["a", "b"], "left_anti")
-    more = write_table(confirm_pairs(rest, sets, percent), "links")
-
-    components = connected_components(links.union(more))
-    grouped_sets = _labelled(classes.select("set_digest", "key"), components, "key").select("set_digest", "component")
-    rows = sketches.select("key", "n_shingles", "set_digest").join(grouped_sets, "set_digest", "left")
-    component = F.when(F.col("key").isNotNull(), F.coalesce("component", "key"))
-    return rows.select(F.col("key").alias(key), "n_shingles", component.alias("component_id"), F.coalesce(F.col("key") == component, F.lit(True)).alias("kept"))
+    members = write_table(families(likely_neighbours(bucket_members(classes), percent / 100)), "families")
+    sets = write_table(full_sets(docs, members, SHINGLE_WORDS, key, text), "full_sets")
+    found = grouped_documents(sketches, classes, confirmed_links(members, sets, percent), key)
+    return found.withColumn("kept", F.coalesce(F.col(key) == F.col("component_id"), F.lit(True)))
