@@ -18,14 +18,14 @@ from encore.runtime import write_table
 
 #: Target shares are in proportion to present shares to this power: below 1 lifts small sources.
 TEMPERING = 0.7
-#: Highest mean repetition of a document; the rest of a tiny source's share goes unfilled.
-MOST_REPEATS = 8.0
+#: Largest mean that is tabulated; a larger one is split into a sum of independent smaller ones.
+LARGEST_MEAN = 8.0
 #: Terms of the distribution function that are tabulated; beyond them its value is 1 in double precision.
 _TERMS = 48
 _TWO_53 = float(1 << 53)
 
 
-def repetition_rates(docs: DataFrame, source: str = "source", text: str = "text", weights: dict[str, float] | None = None, tempering: float = TEMPERING, most_repeats: float = MOST_REPEATS) -> DataFrame:
+def repetition_rates(docs: DataFrame, source: str = "source", text: str = "text", weights: dict[str, float] | None = None, tempering: float = TEMPERING) -> DataFrame:
     """Per source: documents, characters, target share and mean repetition ``rate``.
 
     ``weights`` gives target weights by source name; sources that it leaves out get 0.
@@ -43,7 +43,7 @@ def repetition_rates(docs: DataFrame, source: str = "source", text: str = "text"
     sizes = sizes.withColumn("weight", weight)
     totals = sizes.agg(F.sum("weight").alias("all_weight"), F.sum("chars").alias("all_chars"))  # one row
     share = F.when(F.col("all_weight") > 0, F.col("weight") / F.col("all_weight")).otherwise(0.0)
-    rate = F.when(F.col("chars") > 0, F.least(share * F.col("all_chars") / F.col("chars"), F.lit(most_repeats))).otherwise(1.0)
+    rate = F.when(F.col("chars") > 0, share * F.col("all_chars") / F.col("chars")).otherwise(1.0)
     return sizes.join(F.broadcast(totals)).select("source", "documents", "chars", share.alias("target_share"), rate.alias("rate"))
 
 
@@ -59,18 +59,24 @@ def poisson_count(table: Column, uniform: Column) -> Column:
     return bind(uniform, lambda u: F.size(F.filter(table, lambda p: p <= u)))
 
 
+def poisson_sum(table: Column, parts: Column, seed: int, identity: list[Column]) -> Column:
+    """Sum of ``parts`` independent counts, each from a uniform number hashed from the row's identity."""
+    uniform = lambda part: F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity, part), 11) / F.lit(_TWO_53)
+    return F.aggregate(F.sequence(F.lit(1), parts), F.lit(0), lambda total, part: total + poisson_count(table, uniform(part)))
+
+
 def mix_sources(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text", weights: dict[str, float] | None = None, tempering: float = TEMPERING, seed: int = 17) -> DataFrame:
     """The shuffled mixture: every column of ``docs``, with documents repeated by their source's rate.
 
     A row appears 0, 1 or more times.  Equal rows get equal counts; a null key is hashed
     like any other value.  An empty table gives an empty mixture.
     """
-    rates = repetition_rates(docs, source, text, weights, tempering).select("source", poisson_table(F.col("rate")).alias("table"))
+    parts = F.greatest(F.ceil(F.col("rate") / LARGEST_MEAN), F.lit(1)).cast("int")
+    rates = repetition_rates(docs, source, text, weights, tempering).withColumn("parts", parts).select("source", "parts", poisson_table(F.col("rate") / F.col("parts")).alias("table"))
     rates = write_table(rates, "mixing_rates")  # its size is then known, and Spark broadcasts it only if it is small
     identity = [F.col(f"row.{key}"), F.length(f"row.{text}")]
-    uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 11) / F.lit(_TWO_53)
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-    counted = rows.join(rates, F.col(f"row.{source}").eqNullSafe(F.col("source"))).withColumn("copies", poisson_count(F.col("table"), uniform))
+    counted = rows.join(rates, F.col(f"row.{source}").eqNullSafe(F.col("source"))).withColumn("copies", poisson_sum(F.col("table"), F.col("parts"), seed, identity))
     copies = counted.where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
     dealt = copies.select("row", F.xxhash64(F.lit(seed + 1), *identity, F.col("copy")).alias("place"))
     return dealt.repartition("place").sortWithinPartitions("place").select("row.*")

@@ -33,3 +33,26 @@ def test_odd_rows(documents):
     assert set(mixing.mix_sources(docs).columns) == set(docs.columns)
     assert mixing.mix_sources(docs.limit(0)).count() == 0
     assert mixing.mix_sources(docs, weights={"absent": 1.0}).where("source is not null").count() == 0
+
+
+def test_small_sources_reach_large_targets(spark):
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "'some text' AS text", "if(id % 100 = 0, 'rare', 'web') AS source")
+    counts = {r["source"]: r["count"] for r in mixing.mix_sources(docs, weights={"rare": 1.0, "web": 1.0}).groupBy("source").count().collect()}
+    assert abs(counts["rare"] - 10_000) < 400 and abs(counts["web"] - 10_000) < 400  # means of 50 and 0.505
+    repeats = mixing.mix_sources(docs.where("source = 'rare'")).groupBy("doc_id").count()
+    assert repeats.count() < 200 and repeats.agg({"count": "max"}).first()[0] < 10
+
+
+def test_counts_equal_inverted_distribution(spark):
+    def inverted(mean, u):
+        term = total = math.exp(-mean)
+        k = 0
+        while total <= u:
+            k += 1
+            term *= mean / k
+            total += term
+        return k
+
+    rows = [(mean, u / 997) for mean in (0.0, 0.3, 1.0, 7.9) for u in range(1, 997, 31)]
+    found = spark.createDataFrame(rows, "mean double, u double").select("mean", "u", mixing.poisson_count(mixing.poisson_table(F.col("mean")), F.col("u")).alias("k")).collect()
+    assert [r["k"] for r in found] == [inverted(*x) for x in rows]
