@@ -22,20 +22,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SEED = 99
-ROWS_PER_PARTITION = 200_000
+#: Partitions of a training set, unless the session says otherwise.
+PARTITIONS = 4
 
 
-def right_size(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """Coalesce a training set to about ``rows_per_partition`` rows per partition.
+def place_rows(df: DataFrame) -> DataFrame:
+    """Deal training rows by their content to a fixed number of partitions, in a fixed order.
 
-    Iterative solvers launch one Spark job per iteration; on a small training set the
-    per-task overhead dominates, while a large one keeps its parallelism.  The row
-    count is one cheap aggregate over the (already materialised) input.
+    Forests draw their samples partition by partition, so this makes a fitted model depend on its
+    rows alone and not on how they were divided.  ``spark.encore.trainingPartitions`` sets the
+    number; large training sets want more than the few that suit small ones.
     """
-    rows = df.count()
-    wanted = max(1, -(-rows // rows_per_partition))
-    current = df.rdd.getNumPartitions()
-    return df.coalesce(wanted) if wanted < current else df
+    partitions = int(df.sparkSession.conf.get("spark.encore.trainingPartitions", str(PARTITIONS)))
+    return df.withColumn("_place", F.xxhash64(*df.columns)).repartition(partitions, "_place").sortWithinPartitions("_place").drop("_place")
 
 
 def feature_stages(cols: Sequence[str], center: bool = False) -> list:
@@ -68,7 +67,7 @@ def linear_svc(max_iter: int = 100, reg: float = 0.0):
 def fit(train: DataFrame, cols: Sequence[str], label: str, estimator) -> PipelineModel:
     """Fit scaler and ``estimator`` on the training rows only."""
     estimator.setLabelCol("_label")
-    data = right_size(train.withColumn("_label", F.col(label).cast("double"))).persist()
+    data = place_rows(train.withColumn("_label", F.col(label).cast("double"))).persist()
     try:
         return Pipeline(stages=[*feature_stages(cols), estimator]).fit(data)
     finally:

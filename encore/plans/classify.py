@@ -339,10 +339,10 @@ def _scaled_training(spark, data_dir) -> tuple[DataFrame, DataFrame]:
     """
     cols = kept_features(spark, data_dir)
     train_rows, test = _split(spark, data_dir)
-    hybrid = hybrid_train_df(train_rows).withColumn("_label", F.col(LABEL).cast("double"))
+    hybrid = models.place_rows(hybrid_train_df(train_rows).withColumn("_label", F.col(LABEL).cast("double")))
     scaler = Pipeline(stages=models.feature_stages(cols)).fit(hybrid)
     keep = [*KEYS, LABEL, "_label", "features"]
-    train = models.right_size(scaler.transform(hybrid).select(*keep)).persist()
+    train = reliable_checkpoint(scaler.transform(hybrid).select(*keep))
     return train, scaler.transform(test.withColumn("_label", F.col(LABEL).cast("double"))).select(*keep)
 
 
@@ -356,18 +356,15 @@ def _cv_binary(spark, data_dir, make, grid, folds_list=(5, 10), margin=False) ->
         return est
 
     out = []
-    try:
-        for folds in folds_list:
-            data = train.withColumn("_fold", sampling.fold_column(KEYS, folds, "fold", "_fold"))
-            in_jvm = lambda setting: tuning.JvmFit(estimator(setting))
-            means = tuning.cross_validate(data, "_fold", folds, in_jvm, grid, _auroc_in_jvm(), CV_PARALLELISM, _has_both_classes)
-            best = tuning.best_index(means)
-            refit = estimator(grid[best]).fit(train)
-            test_auroc = _test_auroc(refit, test, margin)
-            for i, setting in enumerate(grid):
-                out.append((folds, *setting, means[i], i == best, test_auroc if i == best else None))
-    finally:
-        train.unpersist()
+    for folds in folds_list:
+        data = train.withColumn("_fold", sampling.fold_column(KEYS, folds, "fold", "_fold"))
+        in_jvm = lambda setting: tuning.JvmFit(estimator(setting))
+        means = tuning.cross_validate(data, "_fold", folds, in_jvm, grid, _auroc_in_jvm(), CV_PARALLELISM, _has_both_classes)
+        best = tuning.best_index(means)
+        refit = estimator(grid[best]).fit(train)
+        test_auroc = _test_auroc(refit, test, margin)
+        for i, setting in enumerate(grid):
+            out.append((folds, *setting, means[i], i == best, test_auroc if i == best else None))
     return out
 
 
@@ -413,19 +410,16 @@ def tune_multinomial(spark: SparkSession, data_dir: str, folds: int = 5) -> Data
     """5-fold search over softmax penalties by weighted F1; the best refit scored on test."""
     cols = kept_features(spark, data_dir)
     rows = reliable_checkpoint(_indexed_split(spark, data_dir))
-    train = models.right_size(rows.where("split = 'train'")).persist()
+    train = reliable_checkpoint(models.place_rows(rows.where("split = 'train'")))
 
     def pipeline(setting):
         est = models.logistic(reg=setting[0], elastic_net=setting[1], family="multinomial")
         est.setLabelCol("label")
         return Pipeline(stages=[*models.feature_stages(cols), est])
 
-    try:
-        data = train.withColumn("_fold", sampling.fold_column(KEYS, folds, "fold", "_fold"))
-        means = tuning.cross_validate(data, "_fold", folds, pipeline, LOGISTIC_GRID, _weighted_f1, CV_PARALLELISM)
-        best = tuning.best_index(means)
-        test_f1 = _weighted_f1(pipeline(LOGISTIC_GRID[best]).fit(train), rows.where("split = 'test'"))
-    finally:
-        train.unpersist()
+    data = train.withColumn("_fold", sampling.fold_column(KEYS, folds, "fold", "_fold"))
+    means = tuning.cross_validate(data, "_fold", folds, pipeline, LOGISTIC_GRID, _weighted_f1, CV_PARALLELISM)
+    best = tuning.best_index(means)
+    test_f1 = _weighted_f1(pipeline(LOGISTIC_GRID[best]).fit(train), rows.where("split = 'test'"))
     out = [(r, e, float(means[i]), i == best, test_f1 if i == best else None) for i, (r, e) in enumerate(LOGISTIC_GRID)]
     return spark.createDataFrame(out, "reg_param double, elastic_net_param double, mean_f1 double, best boolean, test_f1 double")

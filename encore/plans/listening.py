@@ -204,67 +204,57 @@ def filter_popular_songs(spark: SparkSession, data_dir: str, output: str | None
     return write_table(load_filtered(spark, data_dir), "filtered_interactions", output)
 
 
-def _stage_counts(df: DataFrame, stages: list[tuple[str, int, F.Column]]) -> DataFrame:
-    """Rows, distinct users and distinct songs of several filtered views in one pass."""
-    aggs = []
-    for name, _, keep in stages:
-        aggs += [
-            F.count_if(keep).alias(f"{name}__rows"),
-            F.count_distinct(F.when(keep, F.col("user_id"))).alias(f"{name}__users"),
-            F.count_distinct(F.when(keep, F.col("song_id"))).alias(f"{name}__songs"),
-        ]
-    one = df.agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(name).alias("stage"),
-            F.lit(order).alias("stage_order"),
-            F.col(f"{name}__rows").alias("rows"),
-            F.col(f"{name}__users").alias("users"),
-            F.col(f"{name}__songs").alias("songs"),
-        )
-        for name, order, _ in stages
-    ]
-    return one.select(F.inline(F.array(*rows)))
+STAGES = ("raw", "valid", "current", "clean", "active_users", "popular_songs")
+
+
+def stage_masks(raw: DataFrame, blocked_songs: DataFrame) -> DataFrame:
+    """One row per delivered (user_id, song_id): ``mask`` has bit i set if the pair reaches stage i of ``STAGES``.
+
+    ``raw_rows`` and ``valid_rows`` count the pair's deliveries; from the current interactions on, a pair is one row.
+    """
+    pairs = raw.groupBy("user_id", "song_id").agg(F.count("*").alias("raw_rows"), F.count_if(cleaning.is_valid()).alias("valid_rows"))
+    marked = pairs.join(blocked_songs.select("song_id", F.lit(True).alias("blocked")), "song_id", "left")
+    valid = F.col("valid_rows") > 0
+    mask = F.when(valid & F.col("blocked").isNull(), 0b1111).when(valid, 0b111).otherwise(0b1)
+    pairs = reliable_checkpoint(marked.select("user_id", "song_id", "raw_rows", "valid_rows", mask.alias("mask")))
+
+    clean = F.col("mask") == 0b1111
+    active = pairs.where(clean).groupBy("user_id").count().where(F.col("count") >= ACTIVE_USER_MIN_ROWS).select("user_id", F.lit(0b10000).alias("active"))
+    pairs = reliable_checkpoint(pairs.join(active, "user_id", "left").withColumn("mask", F.when(clean & F.col("active").isNotNull(), 0b11111).otherwise(F.col("mask"))).drop("active"))
+    reached = F.col("mask") == 0b11111
+    popular = pairs.where(reached).groupBy("song_id").count().where(F.col("count") >= POPULAR_SONG_MIN_ROWS).select("song_id", F.lit(True).alias("popular"))
+    return pairs.join(popular, "song_id", "left").withColumn("mask", F.when(reached & F.col("popular"), 0b111111).otherwise(F.col("mask"))).drop("popular")
 
 
 def cleaning_retention_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, listeners and songs after each stage, with ratios to the raw input.
 
-    Stages share passes: raw and valid counts come from one scan of the triplets;
-    current and clean counts from one pass over the (checkpointed) current table with a
-    blocked flag; the two filters from one pass over the filtered rows.
+    Every delivered pair of listener and song carries the stages that it reaches as bits.  The bits of a
+    listener's or a song's pairs, combined by OR, tell in which stages it occurs, so counting them
+    takes one hash aggregate each and no distinct count.
     """
-    raw = tables.read_triplets(spark, data_dir)
-    first = _stage_counts(raw, [("raw", 1, F.lit(True)), ("valid", 2, cleaning.is_valid())])
-    current = reliable_checkpoint(cleaning.current_interactions(cleaning.valid_triplets(raw)).drop("versions"))
-    blocked = load_blocklist(spark, data_dir).blocked_songs.select("song_id", F.lit(True).alias("_blocked"))
-    flagged = current.join(blocked, "song_id", "left")
-    second = _stage_counts(flagged, [("current", 3, F.lit(True)), ("clean", 4, F.col("_blocked").isNull())])
-    clean = flagged.where(F.col("_blocked").isNull()).select(*current.columns)
-    active = filter_active_users_df(clean)
-    popular_songs = active.groupBy("song_id").agg(F.count(F.lit(1)).alias("n")).where(
-        F.col("n") >= POPULAR_SONG_MIN_ROWS
-    ).select("song_id", F.lit(True).alias("_popular"))
-    marked = active.join(popular_songs, "song_id", "left")
-    third = _stage_counts(
-        marked, [("active_users", 5, F.lit(True)), ("popular_songs", 6, F.col("_popular").isNotNull())]
-    )
-    counted = first.unionByName(second).unionByName(third)
-    # Six rows: the unpartitioned window is bounded by the number of stages.
-    base = Window.partitionBy()
-
-    def raw_of(c: str) -> F.Column:
-        return F.max(F.when(F.col("stage_order") == 1, F.col(c))).over(base)
-
-    return counted.select(
-        "stage",
-        F.col("stage_order").cast("int"),
-        F.col("rows").cast("long"),
-        F.col("users").cast("long"),
-        F.col("songs").cast("long"),
-        F.try_divide(F.col("rows"), raw_of("rows")).cast("double").alias("row_ratio"),
-        F.try_divide(F.col("users"), raw_of("users")).cast("double").alias("user_ratio"),
-        F.try_divide(F.col("songs"), raw_of("songs")).cast("double").alias("song_ratio"),
+    pairs = reliable_checkpoint(stage_masks(tables.read_triplets(spark, data_dir), load_blocklist(spark, data_dir).blocked_songs))
+    in_stage = lambda i: F.col("mask").bitwiseAND(1 << i) != 0
+
+    def counts(rows: DataFrame, name: str, number) -> DataFrame:
+        one = rows.agg(*[F.coalesce(number(i), F.lit(0)).cast("long").alias(stage) for i, stage in enumerate(STAGES)])
+        return one.select(F.posexplode(F.array(*STAGES)).alias("place", name))
+
+    row_columns = ("raw_rows", "valid_rows")
+    rows = counts(pairs, "rows", lambda i: F.sum(row_columns[i]) if i < len(row_columns) else F.count_if(in_stage(i)))
+    distinct = lambda key, name: counts(pairs.where(F.col(key).isNotNull()).groupBy(key).agg(F.bit_or("mask").alias("mask")), name, lambda i: F.count_if(in_stage(i)))
+    report = rows.join(distinct("user_id", "users"), "place").join(distinct("song_id", "songs"), "place")  # six rows each
+    raw = Window.orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ratio = lambda name: F.try_divide(F.col(name), F.first(name).over(raw)).cast("double")
+    return report.select(
+        F.array(*map(F.lit, STAGES))[F.col("place")].alias("stage"),
+        (F.col("place") + 1).alias("stage_order"),
+        "rows",
+        "users",
+        "songs",
+        ratio("rows").alias("row_ratio"),
+        ratio("users").alias("user_ratio"),
+        ratio("songs").alias("song_ratio"),
     )
 
 

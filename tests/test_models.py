@@ -41,6 +41,13 @@ def test_binary_models_learn_planted_signal(planted, make, margin):
     assert metrics.area_under_roc(scored, "is_rap", "score").head().auroc > 0.9
 
 
+def test_forests_do_not_depend_on_how_rows_are_divided(planted):
+    train, test = planted.where("split = 'train'"), planted.where("split = 'test'")
+    divided = (train, train.repartition(7), train.orderBy(F.desc("x1")).coalesce(1))
+    scores = [sorted(models.binary_scores(models.fit(rows, COLS, "is_rap", models.random_forest(5, 4)), test, ["track_id"]).collect()) for rows in divided]
+    assert scores[0] == scores[1] == scores[2]
+
+
 def test_cross_validate_prefers_informative_setting(spark, planted):
     data = planted.where("split = 'train'").withColumn("_label", F.col("is_rap").cast("double")).withColumn(
         "_fold", F.floor(uniform("fold", "track_id") * 3).cast("int")
