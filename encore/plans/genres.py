@@ -113,6 +113,20 @@ def prune_correlated_features(spark: SparkSession, data_dir: str, threshold: flo
     return spark.createDataFrame([(cols[i], i) for i in keep], "feature string, position int")
 
 
+def pruned_feature_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every feature row as (track_id, features) with the columns that pruning keeps (written).
+
+    Rows with a null or NaN among these are left out; the dropped columns don't matter.
+    """
+    df = load_features(spark, data_dir)
+    cols = [c for c in df.columns if c != "track_id"]
+    positions = feat.prune_correlated(cols, feat.correlation_matrix(df, cols), CORRELATION_THRESHOLD)
+    kept = feat.select_features(df, indexes=positions, keep=["track_id"])
+    values = [c for c in kept.columns if c != "track_id"]
+    complete = feat.complete_rows(kept, values).select("track_id", F.array(*[F.col(c).cast("double") for c in values]).alias("features"))
+    return write_table(complete, "pruned_features", output)
+
+
 def clean_genre_labels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Distinct genre labels without tracks of unresolved mismatches (written)."""
     return write_table(load_clean_genres(spark, data_dir), "clean_genre_labels", output)

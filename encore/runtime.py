@@ -75,6 +75,19 @@ def write_table(df: DataFrame, name: str, path: str | None = None, partition_by=
     return spark.read.parquet(target)
 
 
+def write_bucketed(df: DataFrame, name: str, key: str, order: list[str]) -> DataFrame:
+    """Write ``df`` as a table bucketed by ``key`` and sorted by ``order``, and return it.
+
+    Joins and aggregates by ``key`` then need no shuffle of this table.
+    """
+    spark = df.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = new_table_path(spark, name)
+    table = f"{name}_{path.rsplit('-', 2)[-2]}_{path.rsplit('-', 1)[-1]}"
+    df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(*order).option("path", path).saveAsTable(table)
+    return spark.table(table)
+
+
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """``df.checkpoint()`` into the session's shared checkpoint folder (never local)."""
     checkpoint_dir(df.sparkSession)

@@ -80,3 +80,11 @@ def test_feature_statistics_within_float_tolerance(spark, which):
         assert g["count"] == w[1]
         for a, b in ((g["mean"], w[2]), (g["stddev"], w[3]), (g["min"], w[4]), (g["max"], w[5])):
             assert (a is None and b is None) or a == pytest.approx(b, rel=1e-9, abs=1e-9)
+
+
+def test_pruned_feature_table_keeps_rows_complete_in_kept_columns(spark):
+    d = data_dir("odd")
+    kept = [r.feature for r in sorted(genres.prune_correlated_features(spark, d).collect(), key=lambda r: r.position)]
+    whole = [(r.track_id, [r[c] for c in kept]) for r in genres.load_features(spark, d).collect()]
+    want = [(t, v) for t, v in whole if all(x is not None and x == x for x in v)]
+    assert want and sorted(want) == sorted((r.track_id, r.features) for r in genres.pruned_feature_table(spark, d).collect())
