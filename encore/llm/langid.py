@@ -16,13 +16,13 @@ hash of their key; scoring covers every whole text.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +34,7 @@ DEPTH = 4
 SAMPLE_DOCS = 1500
 UNDETERMINED = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 _PAD = b" " * (DEPTH - 1)
 _COUNTS = "language string, length int, grams binary, counts binary"
 
@@ -125,27 +125,28 @@ class ContextTrees:
         return out
 
 
-def fit_context_trees(labelled: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang", sample_docs: int = SAMPLE_DOCS) -> ContextTrees:
+def fit_context_trees(labelled: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang", sample_docs: int = SAMPLE_DOCS) -> ContextTrees | None:
     """Fit the trees on about ``sample_docs`` documents per language.
 
-    Rows without a text or language are left out.  Raises ``ValueError`` if none remain.
+    Rows without a text or language are left out; without any other there are no trees.
     Only counts of distinct byte sequences reach the driver, one bounded set per language.
     """
     rows = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(language).alias("language")).dropna(subset=["text", "language"])
     sizes = {r["language"]: r["n"] for r in rows.groupBy("language").agg(F.count("*").alias("n")).collect()}
     if not sizes:
-        raise ValueError("no labelled text to learn languages from")
+        return None
     shares = F.create_map(*[F.lit(x) for name, n in sizes.items() for x in (name, min(1.0, sample_docs / n))])
     draw = F.pmod(F.xxhash64("key"), F.lit(1 << 20)) / float(1 << 20)
     sample = rows.where(draw < shares[F.col("language")]).select("language", "text")
     return ContextTrees.build(sample.groupBy("language").applyInPandas(_count_grams, _COUNTS).collect())
 
 
-def predict_language(docs: DataFrame, trees: ContextTrees, key: str = "doc_id", text: str = "text") -> DataFrame:
+def predict_language(docs: DataFrame, trees: ContextTrees | None, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Predict each whole text's language: key, ``lang_pred`` and ``score``.
 
     ``score`` is the probability of the predicted language if all were equally likely
-    before.  A null text, or one without a letter, gives ``und`` with score 0; equal code
+    before.  A null text, or one without a letter, gives ``und`` with score 0, and so does every
+    text without ``trees``; equal code
     lengths go to the language that sorts first.  Every row yields one row.
     """
     shared = docs.sparkSession.sparkContext.broadcast(trees)
@@ -154,7 +155,7 @@ def predict_language(docs: DataFrame, trees: ContextTrees, key: str = "doc_id",
         model = shared.value
         for part in slices(batches, 128):
             found = [UNDETERMINED] * part.num_rows, [0.0] * part.num_rows
-            worded = [(i, x.lower().encode()) for i, x in enumerate(texts(part.column(1))) if _LETTER.search(x)]
+            worded = [(i, x.lower().encode()) for i, x in enumerate(texts(part.column(1))) if model and _LETTER.search(x)]
             if worded:
                 lengths = model.code_lengths([x for _, x in worded])
                 for (i, _), own in zip(worded, lengths, strict=True):

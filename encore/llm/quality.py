@@ -28,8 +28,8 @@ SPACES = " \t\n\u000b\u000c\r"
 SYMBOLS = "#*$%&|<>"
 #: Words of a window, and fixed rules: fewest words, most words in repeated windows (percent).
 WINDOW, LEAST_WORDS, MOST_REPEATED = 8, 20, 30
-#: Highest share of good documents that a learned cutoff may reject, and the chance of exceeding it.
-RISK, FAILURE = 0.01, 0.05
+#: Highest share of a stratum's good documents that its learned cutoffs together may reject, and the chance of exceeding it.
+RISK, FAILURE = 0.04, 0.05
 
 #: Measures, all in [0, about 1], that grow as a text gets worse, with their candidate cutoffs.
 MEASURES = {
@@ -114,8 +114,9 @@ def calibrate(measured: DataFrame, risk: float = RISK, failure: float = FAILURE)
     """Cutoffs per ``stratum`` from holdout rows with ``stratum``, ``good`` and ``counts``.
 
     Returns ``stratum``, ``measure``, ``cutoff`` and what supports them: good documents,
-    those rejected, and the probability of so few if the rate were ``risk``.  Without good
-    holdout documents the table is empty.
+    those rejected, and the probability of so few if the rate were the measure's part of ``risk``.  Without good
+    holdout documents the table is empty.  ``risk`` is divided among the measures, since a document is
+    rejected if any of them exceeds its cutoff.
     """
     candidates = F.array(*[F.struct(F.lit(m).alias("measure"), F.lit(c).alias("cutoff")) for m in MEASURES for c in CUTOFFS])
     values = F.map_from_arrays(F.array(*map(F.lit, MEASURES)), F.array(*[F.expr(e).cast("double") for e in MEASURES.values()]))
@@ -124,7 +125,7 @@ def calibrate(measured: DataFrame, risk: float = RISK, failure: float = FAILURE)
         F.count("*").alias("documents"), F.count_if(F.try_element_at("values", F.col("c.measure")) > F.col("c.cutoff")).alias("rejected")
     )
     number = tested.agg(F.count("*").alias("tests"))  # one row
-    allowed = tested.join(F.broadcast(number)).withColumn("tail", binomial_tail(F.col("rejected"), F.col("documents"), risk)).where(F.col("tail") <= failure / F.col("tests"))
+    allowed = tested.join(F.broadcast(number)).withColumn("tail", binomial_tail(F.col("rejected"), F.col("documents"), risk / len(MEASURES))).where(F.col("tail") <= failure / F.col("tests"))
     return allowed.groupBy("stratum", "measure").agg(F.min("cutoff").alias("cutoff"), F.max_by("documents", -F.col("cutoff")).alias("documents"), F.max_by("rejected", -F.col("cutoff")).alias("rejected"), F.max_by("tail", -F.col("cutoff")).alias("tail"))
 
 

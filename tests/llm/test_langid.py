@@ -59,5 +59,7 @@ def test_odd_rows(documents, trees):
     assert got[1] == got[2] == got[3] == ("und", 0.0)
     assert got[None][0] == got[5][0] == "aa" and 0 < got[5][1] <= 1
     assert langid.predict_language(docs.limit(0), trees).count() == 0
-    with pytest.raises(ValueError, match="no labelled text"):
-        langid.fit_context_trees(docs.limit(0))
+    assert langid.fit_context_trees(docs.limit(0)) is None
+    assert {(r["lang_pred"], r["score"]) for r in langid.predict_language(docs, None).collect()} == {("und", 0.0)}
+    signs = documents([(i, x) for i, x in enumerate("²½Ⅷ①_")])
+    assert {r["lang_pred"] for r in langid.predict_language(signs, trees).collect()} == {"und"}
