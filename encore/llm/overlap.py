@@ -34,7 +34,10 @@ _PLACES = np.random.default_rng(6).integers(0, 1 << 63, 16, np.uint64) * np.uint
 
 def combined(values: np.ndarray) -> np.ndarray:
     """One hash for each sequence along the first axis, of up to 16 values."""
-    return mix((values * _PLACES[: len(values)].reshape(-1, *[1] * (values.ndim - 1))).sum(axis=0, dtype=np.uint64) + np.uint64(len(values)))
+    total = values[0] * _PLACES[0] + np.uint64(len(values))
+    for value, place in zip(values[1:], _PLACES[1:], strict=False):
+        total += value * place
+    return mix(total)
 
 
 def shingle_set(words: np.ndarray, size: int) -> np.ndarray:
