@@ -5,13 +5,20 @@ earlier, by document key and position.  The first occurrence of a run stays whol
 the run overlaps itself, as in a text that repeats one line.  A blank line goes with the
 line before it, and neither blank lines nor trailing white space tell runs apart.
 
-To find runs of any length, each line contributes the shortest run of enough words that
-starts with it and the shortest that ends with it.  A repeated run holds such windows at
-both places, and together they cover it exactly: a line that is too close to the run's end
-to start a window in it lies in the window that ends with the run.
+Boundaries are chosen by content.  Over the hashes of a text's lines rolls a window of just
+enough words, and the smallest hash in it marks a boundary.  What stands before or after the
+window has no say in this, so a run that moves to another place keeps its boundaries.
 
-Only SHA-256 digests of windows are shuffled, so equal digests mean equal text.  The first
-grouping combines on the map side, so a passage that many documents share stays cheap.  The
+1. Each line contributes the shortest run of enough words that starts with it and the
+   shortest that ends with it, as a chunk around the boundary that lies in it.
+2. Boundaries that occur at one place alone drop out with all their chunks.
+3. The text of the other chunks is compared by SHA-256 digests; those that occur earlier go.
+
+This finds runs of any length.  A repeated run holds the same chunks at both places, and
+together they cover it exactly: a line that is too close to the run's end to start a chunk
+in it lies in the chunk that ends with the run.
+
+Groupings combine on the map side, so a passage that many documents share stays cheap.  The
 tables in between grow with the corpus, so they are written and joined by sorting at every
 size; Spark can then split the rows of a passage that very many documents share.
 """
@@ -59,22 +66,30 @@ def _reach(words: Column, least_words: int) -> Column:
 
 
 def line_windows(text: Column, least_words: int = LEAST_WORDS) -> Column:
-    """The shortest runs of enough words from and up to each line, as an array of (start, end, digest)."""
+    """The shortest runs of enough words from and up to each line, as an array of (start, end, digest, boundary).
+
+    The boundary is the line with the smallest hash in the run, as (hash, line).
+    """
 
     def windows(lines: Column) -> Column:
         last = F.size(lines) - 1
         words = F.transform(lines, lambda line: F.regexp_count(line, F.lit(r"\S+")))
-        return bind(words, lambda w: bind(_reach(w, least_words), lambda ends: bind(_reach(F.reverse(w), least_words), lambda back: both(lines, last, ends, back))))
+        return bind(words, lambda w: bind(_reach(w, least_words), lambda ends: bind(_reach(F.reverse(w), least_words), lambda back: bind(marks(lines), lambda m: both(lines, m, last, ends, back)))))
+
+    def marks(lines: Column) -> Column:
+        return F.transform(lines, lambda line, i: F.struct(F.xxhash64(line).alias("hash"), i.alias("line")))
 
-    def both(lines: Column, last: Column, ends: Column, back: Column) -> Column:
+    def both(lines: Column, marks: Column, last: Column, ends: Column, back: Column) -> Column:
         span = lambda start, end: F.struct(start.cast("int").alias("start"), end.cast("int").alias("end"))
         forward = F.filter(F.transform(ends, lambda end, i: span(i, end)), lambda s: s["end"] <= last)
         backward = F.filter(F.transform(back, lambda far, i: span(last - far, last - i)), lambda s: (s["start"] >= 0) & (F.get(ends, s["start"]) != s["end"]))
-        return F.transform(F.concat(forward, backward), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), digest(lines, s).alias("digest")))
+        return F.transform(F.concat(forward, backward), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), digest(lines, s).alias("digest"), F.array_min(within(marks, s)).alias("boundary")))
+
+    def within(values: Column, s: Column) -> Column:
+        return F.slice(values, s["start"] + 1, s["end"] - s["start"] + 1)
 
     def digest(lines: Column, s: Column) -> Column:
-        own = F.array_join(F.slice(lines, s["start"] + 1, s["end"] - s["start"] + 1), "\n")
-        return F.substring(F.unhex(F.sha2(own, 256)), 1, 16)
+        return F.substring(F.unhex(F.sha2(F.array_join(within(lines, s), "\n"), 256)), 1, 16)
 
     def trimmed(lines: Column) -> Column:
         return F.transform(lines, lambda line: F.rtrim(line, F.lit(" \t\n\u000b\u000c\r")))
@@ -91,7 +106,11 @@ def _occurrence(key: Column, document: Column, start: Column) -> Column:
 def repeated_windows(docs: DataFrame, key: str = "doc_id", text: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
     """Runs of lines that occur earlier: ``document`` (a hash of key and text), ``start`` and ``end``."""
     rows = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("key"), F.xxhash64(F.col(key), F.col(text)).alias("document"), F.explode(line_windows(F.col(text), least_words)).alias("window"))
-    windows = write_table(rows.select("document", "window.*", _occurrence(F.col("key"), F.col("document"), F.col("window.start")).alias("occurrence")), "line_windows")  # finding them is most of the work
+    place = lambda line: _occurrence(F.col("key"), F.col("document"), F.col(line))
+    found = rows.select("document", "window.start", "window.end", "window.digest", F.col("window.boundary.hash").alias("boundary"), place("window.start").alias("occurrence"), place("window.boundary.line").alias("place"))
+    found = write_table(found, "line_windows")  # finding them is most of the work
+    boundaries = found.groupBy("boundary").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last").select("boundary")
+    windows = write_table(found.join(write_table(boundaries, "repeated_boundaries").hint("merge"), "boundary", "left_semi").drop("boundary", "place"), "compared_windows")
     repeated = windows.groupBy("digest").agg(F.min("occurrence").alias("first"), F.max("occurrence").alias("last")).where("first < last").select("digest", "first")
     joined = windows.join(write_table(repeated, "repeated_windows").hint("merge"), "digest")
     return joined.where("occurrence > first + end - start").select("document", "start", "end")  # not if it overlaps the first
