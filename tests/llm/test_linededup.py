@@ -60,6 +60,20 @@ def test_repeats_go_but_the_first(documents):
             assert len(set(left) & set(passage)) <= 12
 
 
+def test_boundaries_depend_on_the_run_alone(documents):
+    """A run has the same chunks and boundaries wherever it stands."""
+    rng = random.Random(3)
+    passage = _lines(rng, 15)
+    docs = documents([(k, "\n".join([*_lines(rng, k), *passage, *_lines(rng, 4)])) for k in range(5)])
+    found = []
+    for r in docs.select("doc_id", linededup.line_windows(F.col("text")).alias("windows")).collect():
+        k = r["doc_id"]
+        inside = [w for w in r["windows"] if k <= w["start"] and w["end"] < k + len(passage)]
+        found.append({(w["start"] - k, w["end"] - k, w["boundary"]["hash"], w["boundary"]["line"] - k) for w in inside})
+    assert found[0] and all(x == found[0] for x in found)
+    assert all(start <= line <= end for start, end, _, line in found[0])
+
+
 def test_long_single_lines_count_as_passages(documents):
     long = " ".join(f"w{i}" for i in range(60))
     docs = documents([(1, f"first\n{long}\nend"), (2, f"{long}"), (3, f"a\nb\n{long}"), (4, "short line"), (5, "short line")])
