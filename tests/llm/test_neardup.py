@@ -2,7 +2,7 @@ import random
 from itertools import combinations
 
 import corpus_pipeline
-from encore.llm import neardup
+from encore.llm import components, neardup
 from encore.llm.components import connected_components
 
 
@@ -78,3 +78,10 @@ def test_components_of_long_chains_and_stars(spark):
     got = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     low, high = min(names[:200]), min(names[200:])
     assert got == {x: low for x in names[:200] if x != low} | {x: high for x in names[200:] if x != high}
+
+
+def test_links_are_not_sent_to_all_tasks(spark, capsys):
+    links = spark.createDataFrame([(2, 1), (3, 2)], "a long, b long")
+    for larger_only in (True, False):
+        components._towards_smallest(links, larger_only).explain()
+    assert "Broadcast" not in capsys.readouterr().out
