@@ -1,8 +1,10 @@
 import random
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
-from encore.llm import components, neardup
+from encore.llm import components, neardup, overlap
 from encore.llm.components import connected_components
 
 
@@ -85,3 +87,13 @@ def test_links_are_not_sent_to_all_tasks(spark, capsys):
     for larger_only in (True, False):
         components._towards_smallest(links, larger_only).explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_places_stay_small_however_many_documents_are_outside(spark, monkeypatch):
+    monkeypatch.setattr(overlap, "PART", 16)
+    rows = [(key, 1, 20, 100, max(0, key - 40)) for key in range(320)]  # one component of 41 documents, the others alone
+    dealt = overlap._outsiders_with_parts(spark.createDataFrame(rows, "key long, family long, parts int, size int, component long"))
+    places = {r["place"]: set(r["keys"]) for r in dealt.groupBy("place").agg(F.collect_list("key").alias("keys")).collect()}
+    assert max(map(len, places.values())) < 4 * 16
+    met = {(a, b) for keys in places.values() for a in keys for b in keys}
+    assert all((a, b) in met for a in range(41, 320) for b in range(320))
