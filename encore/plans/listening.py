@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from encore.functions.compact import original_id
 from encore.functions.ranking import top_k_per_group
 from encore.operators import cleaning, profiling, sampling
-from encore.plans.common import load_blocklist, load_clean, load_current, load_song_popularity
+from encore.plans.common import load_blocklist, load_clean, load_current, load_song_popularity, store_clean
 from encore.runtime import reliable_checkpoint, write_table
 from encore.sources import rawfiles, tables
 
@@ -145,7 +146,8 @@ def distinct_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _activity_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.activity_measures(profiling.user_activity(load_clean(spark, data_dir)), load_song_popularity(spark, data_dir))
+    clean = store_clean(spark, data_dir)
+    return profiling.activity_measures(profiling.user_activity(clean), profiling.song_popularity(clean))
 
 
 def describe_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,14 +191,13 @@ def filter_popular_songs_df(active: DataFrame, min_rows: int = POPULAR_SONG_MIN_
 
 def filter_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean interactions of listeners with at least 50 clean rows."""
-    return filter_active_users_df(load_clean(spark, data_dir)).select("user_id", "song_id", "plays")
+    return cleaning.with_original_users(filter_active_users_df(store_clean(spark, data_dir)))
 
 
 def load_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean rows of active users, then of songs popular among them."""
-    return filter_popular_songs_df(filter_active_users_df(load_clean(spark, data_dir))).select(
-        "user_id", "song_id", "plays"
-    )
+    active = write_table(filter_active_users_df(store_clean(spark, data_dir)), "active_pairs")
+    return cleaning.with_original_users(filter_popular_songs_df(active))
 
 
 def filter_popular_songs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -233,7 +234,7 @@ def cleaning_retention_report(spark: SparkSession, data_dir: str) -> DataFrame:
     listener's or a song's pairs, combined by OR, tell in which stages it occurs, so counting them
     takes one hash aggregate each and no distinct count.
     """
-    pairs = reliable_checkpoint(stage_masks(tables.read_triplets(spark, data_dir), load_blocklist(spark, data_dir).blocked_songs))
+    pairs = reliable_checkpoint(stage_masks(cleaning.with_compact_users(tables.read_triplets(spark, data_dir)), load_blocklist(spark, data_dir).blocked_songs))
     in_stage = lambda i: F.col("mask").bitwiseAND(1 << i) != 0
 
     def counts(rows: DataFrame, name: str, number) -> DataFrame:
@@ -277,9 +278,9 @@ def sample_per_user(spark: SparkSession, data_dir: str, fraction: float = 0.75)
     kept while rank < fraction * the listener's rows.  Large listeners are ranked in
     slices of u, so no listener's rows have to fit in one task.
     """
-    clean = load_clean(spark, data_dir).select("user_id", "song_id", "plays")
-    kept = sampling.sample_per_group(clean, "user_id", ["user_id", "song_id"], ["song_id"], fraction, "sample")
-    return kept.select("user_id", "song_id", "plays", "rank")
+    keys = [original_id(F.col("user_id")), "song_id"]
+    kept = sampling.sample_per_group(store_clean(spark, data_dir), "user_id", keys, ["song_id"], fraction, "sample")
+    return cleaning.with_original_users(kept.select("user_id", "song_id", "plays", "rank"))
 
 
 def blocked_song_impact(spark: SparkSession, data_dir: str) -> DataFrame:
