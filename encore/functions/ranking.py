@@ -49,14 +49,17 @@ def rank_within_groups(
     rank_col: str = "rank",
     size_col: str = "group_rows",
     slices: int = DEFAULT_SLICES,
+    small_groups: bool = False,
 ) -> DataFrame:
     """Add the exact 1-based rank by (u, *tie_cols) within each group and the group size.
 
     ``u_col`` must lie in [0, 1).  A group of n rows is ranked in parts of about
-    ``n / slices`` rows, so the largest group is spread over all tasks.
+    ``n / slices`` rows, so the largest group is spread over all tasks.  With ``small_groups``
+    slices are counted after they are shuffled: where most hold one row, counting before saves nothing.
     """
     sliced = df.withColumn("_slice", F.floor(F.col(u_col) * slices).cast("int"))
-    counts = sliced.groupBy(*group_cols, "_slice").agg(F.count(F.lit(1)).alias("_slice_rows"))
+    keys = sliced.select(*group_cols, "_slice")
+    counts = (keys.repartition(*group_cols, "_slice") if small_groups else keys).groupBy(*group_cols, "_slice").agg(F.count(F.lit(1)).alias("_slice_rows"))
     group = Window.partitionBy(*group_cols)  # at most ``slices`` rows
     before = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(

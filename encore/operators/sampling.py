@@ -41,7 +41,7 @@ def sample_per_group(
     df: DataFrame, group: str, keys: Sequence[str], tie_cols: Sequence[str], fraction: float = 0.75, purpose: str = "sample"
 ) -> DataFrame:
     """Rows of each group ranked by (u, ties) and kept when rank < fraction * group size."""
-    ranked = rank_within_groups(df.withColumn("_u", uniform(purpose, *keys)), [group], "_u", list(tie_cols), "rank", "_n")
+    ranked = rank_within_groups(df.withColumn("_u", uniform(purpose, *keys)), [group], "_u", list(tie_cols), "rank", "_n", small_groups=True)
     return ranked.where(_below_fraction(F.col("rank"), F.col("_n"), fraction)).drop("_u", "_n")
 
 
