@@ -4,8 +4,7 @@ from pyspark.sql import functions as F
 
 from encore.functions.compact import compact_id, original_id
 from encore.plans import listening
-
-from tests.conftest import data_dir
+from encore.sources import tables
 
 
 def test_ids_come_back_as_they_were(spark):
@@ -16,6 +15,12 @@ def test_ids_come_back_as_they_were(spark):
     assert len(rows[-2].compact) == 21
 
 
-def test_filters_deduplicate_deliveries_once(spark, capsys):
-    listening.filter_active_users(spark, data_dir("sf0.001")).explain()
-    assert "triplets.parquet" not in capsys.readouterr().out  # reads the stored interactions, not the deliveries again
+def test_filters_read_stored_interactions(spark, tmp_path, capsys):
+    rows = [(f"{user:02x}", f"s{song}", 1 + song, None) for user in (1, 2) for song in range(49 + user)]
+    spark.createDataFrame(rows + rows, tables.TRIPLETS).withColumn("loaded_at", F.lit("2020-01-01").cast("timestamp")).write.parquet(f"{tmp_path}/triplets.parquet")
+    for name in ("mismatch_log", "accepted_log"):
+        spark.createDataFrame([], tables.LOG_LINES).write.parquet(f"{tmp_path}/{name}.parquet")
+    active = listening.filter_active_users(spark, str(tmp_path))
+    assert sorted(map(tuple, active.collect())) == sorted(r[:3] for r in rows if r[0] != "00")
+    active.explain()
+    assert "triplets.parquet" not in capsys.readouterr().out  # deliveries are deduplicated once, not for the count as well
