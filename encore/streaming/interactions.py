@@ -49,12 +49,6 @@ def latest_per_pair(rows: DataFrame, ts: str = "loaded_at") -> DataFrame:
     )
 
 
-def merge_latest(target: DataFrame | None, updates: DataFrame) -> DataFrame:
-    """Upsert ``updates`` into ``target`` (both user_id, song_id, plays, loaded_at)."""
-    both = updates if target is None else target.unionByName(updates)
-    return latest_per_pair(both)
-
-
 # ------------------------------------------------------------------ daily batches
 
 
@@ -68,28 +62,20 @@ def _day_key(day: dt.date | None) -> str:
     return day.isoformat() if day else "0000-00-00"
 
 
-def merge_day(target: DataFrame | None, day_rows: DataFrame) -> DataFrame:
-    """Apply one day's valid rows to the upsert target."""
-    valid = cleaning.valid_triplets(day_rows)
-    batch = valid.groupBy(*PAIR).agg(
-        F.max(latest_key(F.col("loaded_at"), F.col("plays"))).alias("_k"),
-        F.min("loaded_at").alias("first_loaded_at"),
-    ).select(
-        *PAIR,
-        key_plays(F.col("_k")).alias("plays"),
-        "first_loaded_at",
-        key_timestamp(F.col("_k")).alias("last_loaded_at"),
-        F.lit(1).cast("long").alias("batches"),
-    )
-    both = batch if target is None else target.unionByName(batch)
-    merged = both.groupBy(*PAIR).agg(
-        F.max(latest_key(F.col("last_loaded_at"), F.col("plays"))).alias("_k"),
-        F.min("first_loaded_at").alias("first_loaded_at"),
-        F.sum("batches").alias("batches"),
-    )
-    return merged.select(
-        *PAIR, key_plays(F.col("_k")).alias("plays"), "first_loaded_at", key_timestamp(F.col("_k")).alias("last_loaded_at"), "batches"
-    )
+def day_changes(day_rows: DataFrame) -> DataFrame:
+    """One day's valid rows as rows of the upsert target."""
+    seen = F.min("loaded_at").alias("first_loaded_at")
+    return _upserted(cleaning.valid_triplets(day_rows), "loaded_at", seen, F.lit(1).cast("bigint").alias("batches"))
+
+
+def merge_days(changes: DataFrame) -> DataFrame:
+    """The upsert target's rows from those of several days: the latest count wins, the larger one on a tie."""
+    return _upserted(changes, "last_loaded_at", F.min("first_loaded_at").alias("first_loaded_at"), F.sum("batches").alias("batches"))
+
+
+def _upserted(rows: DataFrame, ts: str, first: F.Column, batches: F.Column) -> DataFrame:
+    merged = rows.groupBy(*PAIR).agg(F.max(latest_key(F.col(ts), F.col("plays"))).alias("_k"), first, batches)
+    return merged.select(*PAIR, key_plays(F.col("_k")).alias("plays"), "first_loaded_at", key_timestamp(F.col("_k")).alias("last_loaded_at"), "batches")
 
 
 def upsert_triplet_batches(spark: SparkSession, data_dir: str, output: str | None = None, stop_after: int | None = None) -> DataFrame:
@@ -99,22 +85,23 @@ def upsert_triplet_batches(spark: SparkSession, data_dir: str, output: str | Non
     first unmerged day and skips merged ones.  ``stop_after`` applies at most that many
     new days (to stop a run part way).  The triplets are first staged once,
     partitioned by load day, so each day's merge reads only its own partition instead
-    of scanning the whole delivery again.
+    of scanning the whole delivery again.  The table stores what each day changes, with
+    compact listener ids, and merges it when it is read.
     """
     raw = tables.read_triplets(spark, data_dir)
-    table = VersionedTable(spark, output or new_table_path(spark, "interactions_upserted"))
+    table = VersionedTable(spark, output or new_table_path(spark, "interactions_upserted"), merge_days)
     pending = [d for d in load_days(raw) if not table.is_committed(_day_key(d))]
     if stop_after is not None:
         pending = pending[:stop_after]
     if pending:
         staged = write_table(
-            raw.withColumn("load_day", utc_day(F.col("loaded_at"))), "triplets_by_load_day", partition_by=["load_day"]
+            cleaning.with_compact_users(raw).withColumn("load_day", utc_day(F.col("loaded_at"))), "triplets_by_load_day", partition_by=["load_day"]
         )
         for day in pending:
             day_rows = staged.where(F.col("load_day").eqNullSafe(F.lit(day).cast("date"))).drop("load_day")
-            table.commit(_day_key(day), merge_day(table.current(UPSERT_SCHEMA), day_rows))
-    current = table.current(UPSERT_SCHEMA)
-    return current if current is not None else spark.createDataFrame([], UPSERT_SCHEMA)
+            table.append(_day_key(day), day_changes(day_rows))
+    current = table.current()
+    return cleaning.with_original_users(current) if current is not None else spark.createDataFrame([], UPSERT_SCHEMA)
 
 
 # ------------------------------------------------------------------ streaming
@@ -148,12 +135,12 @@ def stream_clean_interactions(
         else tables.stream_table(spark, data_dir, "triplets", max_files_per_trigger)
     )
     updates = cleaning.valid_triplets(raw).join(blocked, "song_id", "left_anti").select(*PAIR, "plays", "loaded_at")
-    table = VersionedTable(spark, root + "/table")
+    table = VersionedTable(spark, root + "/table", latest_per_pair)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if table.is_committed(_key(batch_id)):
             return
-        table.commit(_key(batch_id), merge_latest(table.current(CLEAN_SCHEMA), latest_per_pair(batch)))
+        table.append(_key(batch_id), latest_per_pair(batch))
 
     _run(updates, handle, root + "/_stream_checkpoint")
     current = table.current(CLEAN_SCHEMA)
@@ -175,21 +162,17 @@ def stream_user_activity(
         else tables.stream_table(spark, data_dir, "triplets", max_files_per_trigger)
     )
     updates = cleaning.valid_triplets(raw).select(*PAIR, "plays", "loaded_at")
-    pairs = VersionedTable(spark, root + "/pairs")
+    pairs = VersionedTable(spark, root + "/pairs", latest_per_pair)
     totals = VersionedTable(spark, root + "/totals")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         key = _key(batch_id)
         if totals.is_committed(key):
             return
-        if pairs.is_committed(key):
-            new_pairs = pairs.current(CLEAN_SCHEMA)
-        else:
-            merged = merge_latest(pairs.current(CLEAN_SCHEMA), latest_per_pair(batch))
-            pairs.commit(key, merged)
-            new_pairs = pairs.current(CLEAN_SCHEMA)
+        if not pairs.is_committed(key):
+            pairs.append(key, latest_per_pair(batch))
         touched = batch.select("user_id").distinct()
-        fresh = new_pairs.join(touched, "user_id", "left_semi").groupBy("user_id").agg(
+        fresh = pairs.current(CLEAN_SCHEMA).join(touched, "user_id", "left_semi").groupBy("user_id").agg(
             F.count(F.lit(1)).alias("songs"),
             F.sum("plays").cast("long").alias("total_plays"),
             F.max("loaded_at").alias("last_loaded_at"),
@@ -219,7 +202,7 @@ def stream_daily_loads(
         else tables.stream_table(spark, data_dir, "triplets", max_files_per_trigger)
     )
     counts = VersionedTable(spark, root + "/counts")
-    users = VersionedTable(spark, root + "/users")
+    users = VersionedTable(spark, root + "/users", DataFrame.distinct)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         key = _key(batch_id)
@@ -233,8 +216,7 @@ def stream_daily_loads(
         )
         day_users = rows.where("_valid").select("day", "user_id").distinct()
         if not users.is_committed(key):
-            old_users = users.current(DAY_USERS_SCHEMA)
-            users.commit(key, day_users if old_users is None else old_users.unionByName(day_users).distinct())
+            users.append(key, day_users)
         old = counts.current(DAY_COUNTS_SCHEMA)
         both = part if old is None else old.unionByName(part)
         counts.commit(

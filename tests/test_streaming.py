@@ -85,3 +85,20 @@ def test_interrupted_commit_keeps_the_table(spark, tmp_path):
     (tmp_path / "t/_commits/002").write_text("")
     with pytest.raises(RuntimeError, match="empty"):
         table.current()
+
+
+def test_batches_store_only_their_changes(spark, tmp_path):
+    from encore.streaming.versioned import VersionedTable
+
+    table = VersionedTable(spark, str(tmp_path / "t"), lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), fan_out=3)
+    for day in range(11):
+        table.append(f"{day:03d}", spark.createDataFrame([(0, 1), (day + 1, 1)], "id int, n bigint"))
+        assert len(table.latest_paths()) <= 2 * 3
+        assert sorted(map(tuple, table.current().collect())) == [(0, day + 1), *((i + 1, 1) for i in range(day + 1))]
+    assert spark.read.parquet(str(tmp_path / "t/changes/0/*")).count() == 11 * 2
+
+
+def test_upserted_days_do_not_copy_the_table(spark, tmp_path):
+    S.upsert_triplet_batches(spark, data_dir("odd"), output=str(tmp_path / "t"))
+    stored = spark.read.parquet(str(tmp_path / "t/*/*/*"))
+    assert stored.count() == stored.agg(F.sum("batches")).first()[0]  # one row per pair and day
