@@ -102,6 +102,14 @@ def test_scale_features_unit_train_stddev(spark):
         assert all((a >= 0) == (getattr(src, c) >= 0) for a, c in zip(r.scaled, kept))
 
 
+def test_small_training_sets_are_boosted_in_one_task(spark, monkeypatch):
+    rows = models.place_rows(spark.range(100).toDF("x"))
+    assert rows.rdd.getNumPartitions() > 1 == models.gather_rows(rows).rdd.getNumPartitions()
+    assert sorted(r.x for r in models.gather_rows(rows).collect()) == list(range(100))
+    monkeypatch.setattr(models, "TASK_ROWS", 40)
+    assert models.gather_rows(rows).rdd.getNumPartitions() == 3
+
+
 def test_folds_without_both_classes_are_left_out_and_models_stay_in_the_jvm(spark):
     rows = [(Vectors.dense(float(i % 7), float(i % 3)), float(i % 7 > 3), i % 4) for i in range(200)]
     rows += [(Vectors.dense(float(i), 0.0), 0.0, 4) for i in range(9)]
