@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from encore.functions.compact import original_id
 from encore.functions.ranking import top_k_per_group
 from encore.operators import cleaning, profiling, sampling
-from encore.plans.common import load_blocklist, load_clean, load_current, load_song_popularity, store_clean
+from encore.plans.common import clean_by_listener, load_blocklist, load_clean, load_current, load_song_popularity, store_clean
 from encore.runtime import reliable_checkpoint, write_table
 from encore.sources import rawfiles, tables
 
@@ -178,25 +178,29 @@ def song_popularity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_active_users_df(clean: DataFrame, min_rows: int = ACTIVE_USER_MIN_ROWS) -> DataFrame:
-    """Rows of users with at least ``min_rows`` rows (count, then a semi-join)."""
-    keep = clean.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_rows)
-    return clean.join(keep.select("user_id"), "user_id", "left_semi").select(*clean.columns)
+    """Rows of users with at least ``min_rows`` rows, counted where each user's rows meet."""
+    counted = clean.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("user_id")))
+    return counted.where((F.col("_n") >= min_rows) & F.col("user_id").isNotNull()).drop("_n")
 
 
 def filter_popular_songs_df(active: DataFrame, min_rows: int = POPULAR_SONG_MIN_ROWS) -> DataFrame:
-    """Rows of songs with at least ``min_rows`` rows, counted on ``active`` (one pass)."""
+    """Rows of songs with at least ``min_rows`` rows, counted on ``active``.
+
+    The songs to keep are stored first: Spark then knows their size, and as long as they are few it
+    doesn't shuffle the interactions to meet them.
+    """
     keep = active.groupBy("song_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_rows)
-    return active.join(keep.select("song_id"), "song_id", "left_semi").select(*active.columns)
+    return active.join(write_table(keep.select("song_id"), "popular_songs"), "song_id", "left_semi").select(*active.columns)
 
 
 def filter_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean interactions of listeners with at least 50 clean rows."""
-    return cleaning.with_original_users(filter_active_users_df(store_clean(spark, data_dir)))
+    return cleaning.with_original_users(filter_active_users_df(clean_by_listener(spark, data_dir)))
 
 
 def load_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean rows of active users, then of songs popular among them."""
-    active = write_table(filter_active_users_df(store_clean(spark, data_dir)), "active_pairs")
+    active = write_table(filter_active_users_df(clean_by_listener(spark, data_dir)), "active_pairs")
     return cleaning.with_original_users(filter_popular_songs_df(active))
 
 
