@@ -14,7 +14,7 @@ from encore.functions.compact import original_id
 from encore.functions.ranking import top_k_per_group
 from encore.operators import cleaning, profiling, sampling
 from encore.plans.common import clean_by_listener, load_blocklist, load_clean, load_current, load_song_popularity, store_clean
-from encore.runtime import reliable_checkpoint, write_table
+from encore.runtime import write_table
 from encore.sources import rawfiles, tables
 
 ACTIVE_USER_MIN_ROWS = 50
@@ -217,17 +217,17 @@ def stage_masks(raw: DataFrame, blocked_songs: DataFrame) -> DataFrame:
 
     ``raw_rows`` and ``valid_rows`` count the pair's deliveries; from the current interactions on, a pair is one row.
     """
-    pairs = raw.groupBy("user_id", "song_id").agg(F.count("*").alias("raw_rows"), F.count_if(cleaning.is_valid()).alias("valid_rows"))
+    pairs = raw.repartition("user_id").groupBy("user_id", "song_id").agg(F.count("*").alias("raw_rows"), F.count_if(cleaning.is_valid()).alias("valid_rows"))
     marked = pairs.join(blocked_songs.select("song_id", F.lit(True).alias("blocked")), "song_id", "left")
     valid = F.col("valid_rows") > 0
-    mask = F.when(valid & F.col("blocked").isNull(), 0b1111).when(valid, 0b111).otherwise(0b1)
-    pairs = reliable_checkpoint(marked.select("user_id", "song_id", "raw_rows", "valid_rows", mask.alias("mask")))
+    clean = valid & F.col("blocked").isNull()
+    clean_songs = F.count_if(clean).over(Window.partitionBy("user_id"))  # a listener's rows are together already
+    mask = F.when(clean & (clean_songs >= ACTIVE_USER_MIN_ROWS), 0b11111).when(clean, 0b1111).when(valid, 0b111).otherwise(0b1)
+    pairs = write_table(marked.select("user_id", "song_id", "raw_rows", "valid_rows", mask.alias("mask")), "marked_pairs")
 
-    clean = F.col("mask") == 0b1111
-    active = pairs.where(clean).groupBy("user_id").count().where(F.col("count") >= ACTIVE_USER_MIN_ROWS).select("user_id", F.lit(0b10000).alias("active"))
-    pairs = reliable_checkpoint(pairs.join(active, "user_id", "left").withColumn("mask", F.when(clean & F.col("active").isNotNull(), 0b11111).otherwise(F.col("mask"))).drop("active"))
     reached = F.col("mask") == 0b11111
-    popular = pairs.where(reached).groupBy("song_id").count().where(F.col("count") >= POPULAR_SONG_MIN_ROWS).select("song_id", F.lit(True).alias("popular"))
+    popular = pairs.where(reached).groupBy("song_id").count().where(F.col("count") >= POPULAR_SONG_MIN_ROWS)
+    popular = write_table(popular.select("song_id", F.lit(True).alias("popular")), "popular_songs")
     return pairs.join(popular, "song_id", "left").withColumn("mask", F.when(reached & F.col("popular"), 0b111111).otherwise(F.col("mask"))).drop("popular")
 
 
@@ -238,7 +238,8 @@ def cleaning_retention_report(spark: SparkSession, data_dir: str) -> DataFrame:
     listener's or a song's pairs, combined by OR, tell in which stages it occurs, so counting them
     takes one hash aggregate each and no distinct count.
     """
-    pairs = reliable_checkpoint(stage_masks(cleaning.with_compact_users(tables.read_triplets(spark, data_dir)), load_blocklist(spark, data_dir).blocked_songs))
+    blocked = write_table(load_blocklist(spark, data_dir).blocked_songs.select("song_id"), "blocked_songs")
+    pairs = write_table(stage_masks(cleaning.with_compact_users(tables.read_triplets(spark, data_dir)), blocked), "staged_pairs")
     in_stage = lambda i: F.col("mask").bitwiseAND(1 << i) != 0
 
     def counts(rows: DataFrame, name: str, number) -> DataFrame:
