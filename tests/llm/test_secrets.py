@@ -72,3 +72,13 @@ def test_odd_rows(documents):
     assert secrets.learn_network(docs) is None and secrets.learn_network(docs.limit(0)) is None
     rows = secrets.scan_secrets(docs, None).collect()
     assert sorted(len(r["spans"]) for r in rows) == [0, 0, 0, 0, 1]
+
+
+def test_all_findings_train_the_network(spark, monkeypatch):
+    """Each pass learns from every string that isn't held out, share by share."""
+    monkeypatch.setattr(secrets, "SHARE_STRINGS", 4000)
+    learned, once = [], secrets._pass
+    monkeypatch.setattr(secrets, "_pass", lambda *args: learned.append(once(*args)) or learned[-1])
+    docs = spark.range(8000).selectExpr("concat('a token=', md5(string(id)), ' item_number_', id, ' end') AS text")
+    assert secrets.learn_network(docs) is not None
+    assert all(len(shares) > 1 and 11_500 < sum(r["strings"] for r in shares) < 12_500 for shares in learned)
